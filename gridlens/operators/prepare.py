@@ -190,5 +190,5 @@ def daily_coverage(prepared: DataFrame) -> DataFrame:
         "ds",
         "n_readings",
         expected.alias("expected"),
-        (100.0 * F.col("n_readings") / expected).alias("coverage_pct"),
+        F.try_divide(100.0 * F.col("n_readings"), expected).alias("coverage_pct"),
     )
