@@ -189,7 +189,7 @@ def intensity_order(prepared: DataFrame, keys: Sequence[str], tie: Sequence[str]
     """Usable rows with ``pos`` in ascending (ci, *tie) order within keys, ``key_n`` and
     running totals ``run_kwh`` and ``run_cikwh``."""
     usable = usable_intervals(prepared, keys, tie)
-    return ordered_positions(usable, keys, ["ci", *tie], running=["kwh", "cikwh"])
+    return ordered_positions(usable, keys, ["ci", *tie], running=["kwh", "cikwh"], keep=True)
 
 
 def _pools(

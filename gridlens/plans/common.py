@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators.prepare import prepare_readings
+from gridlens.session import materialize
 from gridlens.sources import tables
 from gridlens.sources.readings import current_readings
 
@@ -15,5 +16,9 @@ def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared readings (derived columns) over the current readings of ``data_dir``."""
-    return prepare_readings(load_current(spark, data_dir))
+    """Prepared readings (derived columns) over the current readings of ``data_dir``.
+
+    The merged current readings are written once to the shared checkpoint folder: the
+    preparation reads them in several passes (per-meter figures, first readings, rows),
+    and re-deriving them would repeat the merge shuffle in every pass."""
+    return prepare_readings(materialize(load_current(spark, data_dir), "current"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session should carry for these jobs: adaptive execution (runtime
 # broadcast of small per-meter tables, skew-join splitting, partition coalescing) and
@@ -50,3 +50,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared checkpoint folder and
+    returns the table read back.  Later passes then scan only the columns they need, and
+    the lineage is cut, so a lost executor never recomputes the plan behind it."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,14 +4,15 @@ Readings arrive one meter delivery (batch) at a time.  A reading can arrive agai
 later batch with corrected values, so the analytics read a merged table with one
 current row per (meter_id, ts): the latest delivery wins.
 
-The merge is an aggregate on (meter_id, ts) rather than a window: the key is spread
-evenly even when one meter holds a large share of all rows, and exact duplicates
-collapse in the map-side partial aggregate before the shuffle.
+The merge ranks the copies of each (meter_id, ts) and keeps the first: the shuffle key
+(meter_id, ts) is spread evenly even when one meter holds a large share of all rows, and
+the plan needs a single sort (a grouped aggregate of the winning struct would sort on
+both sides of the shuffle).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.columns import finite_or_null, parse_ntz
@@ -79,14 +80,12 @@ def merge_current(parsed: DataFrame) -> DataFrame:
     merged table).  Merging is idempotent and order-free, so already merged rows can be
     merged again with new batches.
     """
-    winner = F.max(F.struct(*[F.col(c) for c in PRECEDENCE])).alias("w")
-    merged = (
+    w = Window.partitionBy("meter_id", "ts").orderBy(*[F.col(c).desc_nulls_last() for c in PRECEDENCE])
+    return (
         parsed.filter(F.col("ts").isNotNull())
-        .groupBy("meter_id", "ts")
-        .agg(winner)
-    )
-    return merged.select("meter_id", "ts", *[F.col(f"w.{c}").alias(c) for c in PRECEDENCE]).select(
-        *CURRENT_COLUMNS
+        .withColumn("_copy", F.row_number().over(w))
+        .filter(F.col("_copy") == 1)
+        .select(*CURRENT_COLUMNS)
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.columns import parse_ntz
+from gridlens.session import shuffle_partitions
 
 # Header names accepted for each required column, first match wins.
 TIME_ALIASES = ["date", "Date", "DATE", "timestamp", "Timestamp", "time", "Time"]
@@ -61,8 +62,9 @@ UPLOAD_ROW_COLUMNS = [
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw fields of a CSV line (quotes kept)."""
-    return F.split(line, FIELD_SEPARATOR)
+    """Array of the raw fields of a CSV line (quotes kept).  Lines without a double quote
+    take the plain comma split; only quoted lines pay for the quote-aware pattern."""
+    return F.when(F.instr(line, '"') > 0, F.split(line, FIELD_SEPARATOR)).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -120,9 +122,13 @@ def resolve_headers(uploads: DataFrame) -> DataFrame:
 
 def upload_lines(resolved: DataFrame) -> DataFrame:
     """Non-blank data lines of every upload (header excluded) with ``line_no`` (0-based
-    position of the line in the file, the header being line 0) and ``_f`` (raw fields)."""
-    exploded = resolved.select(
-        *[c for c in resolved.columns if c != "content"],
+    position of the line in the file, the header being line 0) and ``_f`` (raw fields).
+
+    Uploads are spread over tasks by ``upload_id`` first, so files stored together are
+    split into lines and parsed in parallel; each file stays whole in one task."""
+    spread = resolved.repartition(shuffle_partitions(resolved.sparkSession), "upload_id")
+    exploded = spread.select(
+        *[c for c in spread.columns if c != "content"],
         F.posexplode(F.split("content", "\n")).alias("line_no", "_line"),
     )
     line = F.regexp_replace("_line", "\r$", "")
