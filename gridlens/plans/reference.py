@@ -57,6 +57,8 @@ REFERENCE_FILES = {
     "forecast_features": "forecast_features",
     "next_day_features": "next_day_features",
     "holdout_split": "holdout_split",
+    "standardization_stats": "standardization_stats",
+    "load_shift_sweep": "load_shift_sweep",
     "incremental_meter_refresh": "daily_rollup",
     "stream_current_readings": "current_readings",
     "stream_daily_rollup": "daily_rollup",
