@@ -45,31 +45,78 @@ def daily_series(daily: DataFrame, target: str = "kwh", keys: Sequence[str] = ME
     return daily.select(*keys, "ds", F.col(target).cast("double").alias("y")).filter(F.col("y").isNotNull())
 
 
-def _predictor_columns(keys: Sequence[str]) -> list[Column]:
-    w = Window.partitionBy(*keys).orderBy("ds")
-    cols = [F.lag("y", k).over(w).alias(f"lag_{k}") for k in range(1, MAX_LAG + 1)]
+def _order(keys: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy("ds")
+
+
+def lag_columns(keys: Sequence[str] = METER, max_lag: int = MAX_LAG) -> list[Column]:
+    """``lag_k`` = y k rows back, k = 1..max_lag."""
+    w = _order(keys)
+    return [F.lag("y", k).over(w).alias(f"lag_{k}") for k in range(1, max_lag + 1)]
+
+
+def rolling_columns(keys: Sequence[str] = METER, windows: Sequence[int] = ROLL_WINDOWS) -> list[Column]:
+    """Mean, sample std and median of the previous n rows (current row excluded), NULL
+    until n rows precede, for each n in ``windows``."""
+    w = _order(keys)
     stats = {"mean": [], "std": [], "median": []}
-    for n in ROLL_WINDOWS:
+    for n in windows:
         frame = w.rowsBetween(-n, -1)
         full = F.count("y").over(frame) == n
         stats["mean"].append(F.when(full, F.avg("y").over(frame)).alias(f"roll_mean_{n}"))
         stats["std"].append(F.when(full, F.stddev_samp("y").over(frame)).alias(f"roll_std_{n}"))
         stats["median"].append(F.when(full, F.percentile("y", 0.5).over(frame)).alias(f"roll_median_{n}"))
-    cols += stats["mean"] + stats["std"] + stats["median"]
-    wd = F.weekday("ds")
-    cols += [
-        F.lag("y", 7).over(w).alias("same_weekday_last_week"),
-        wd.alias("weekday"),
-        F.month("ds").alias("month"),
-        F.when(wd >= 5, 1).otherwise(0).alias("is_weekend"),
-    ]
-    doy = F.dayofyear("ds").cast("double")
-    for k in range(1, FOURIER_ORDER + 1):
-        angle = F.lit(2.0 * math.pi * k) * doy / YEAR_DAYS
+    return stats["mean"] + stats["std"] + stats["median"]
+
+
+def last_week_column(keys: Sequence[str] = METER) -> Column:
+    """The value of the same weekday last week (seven rows back)."""
+    return F.lag("y", 7).over(_order(keys)).alias("same_weekday_last_week")
+
+
+def day_columns(ds: Column | str = "ds") -> list[Column]:
+    """Weekday (Monday 0), month and a 0/1 weekend flag of the day."""
+    d = F.col(ds) if isinstance(ds, str) else ds
+    wd = F.weekday(d)
+    return [wd.alias("weekday"), F.month(d).alias("month"), F.when(wd >= 5, 1).otherwise(0).alias("is_weekend")]
+
+
+def fourier_columns(ds: Column | str = "ds", order: int = FOURIER_ORDER, period: float = YEAR_DAYS) -> list[Column]:
+    """Sine and cosine of 2 pi k dayofyear / period for k = 1..order."""
+    d = F.col(ds) if isinstance(ds, str) else ds
+    doy = F.dayofyear(d).cast("double")
+    cols = []
+    for k in range(1, order + 1):
+        angle = F.lit(2.0 * math.pi * k) * doy / period
         cols += [F.sin(angle).alias(f"sin_{k}"), F.cos(angle).alias(f"cos_{k}")]
     return cols
 
 
+def with_lags(series: DataFrame, max_lag: int = MAX_LAG, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", *lag_columns(keys, max_lag))
+
+
+def with_rolling_stats(series: DataFrame, windows: Sequence[int] = ROLL_WINDOWS, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", *rolling_columns(keys, windows))
+
+
+def with_last_week(series: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", last_week_column(keys))
+
+
+def with_day_features(series: DataFrame) -> DataFrame:
+    return series.select("*", *day_columns())
+
+
+def with_fourier(series: DataFrame, order: int = FOURIER_ORDER, period: float = YEAR_DAYS) -> DataFrame:
+    return series.select("*", *fourier_columns("ds", order, period))
+
+
+def _predictor_columns(keys: Sequence[str]) -> list[Column]:
+    day = day_columns()
+    return [*lag_columns(keys), *rolling_columns(keys), last_week_column(keys), *day, *fourier_columns()]
+
+
 def _complete(df: DataFrame) -> DataFrame:
     cond = None
     for c in PREDICTORS:
@@ -128,18 +175,8 @@ def array_predictors(arr: Column, ds: Column) -> list[Column]:
     cols += [stats[n][0].alias(f"roll_mean_{n}") for n in ROLL_WINDOWS]
     cols += [stats[n][1].alias(f"roll_std_{n}") for n in ROLL_WINDOWS]
     cols += [stats[n][2].alias(f"roll_median_{n}") for n in ROLL_WINDOWS]
-    wd = F.weekday(ds)
-    cols += [
-        F.element_at(arr, MAX_LAG + 1 - 7).alias("same_weekday_last_week"),
-        wd.alias("weekday"),
-        F.month(ds).alias("month"),
-        F.when(wd >= 5, 1).otherwise(0).alias("is_weekend"),
-    ]
-    doy = F.dayofyear(ds).cast("double")
-    for k in range(1, FOURIER_ORDER + 1):
-        angle = F.lit(2.0 * math.pi * k) * doy / YEAR_DAYS
-        cols += [F.sin(angle).alias(f"sin_{k}"), F.cos(angle).alias(f"cos_{k}")]
-    return cols
+    cols.append(F.element_at(arr, MAX_LAG + 1 - 7).alias("same_weekday_last_week"))
+    return cols + day_columns(ds) + fourier_columns(ds)
 
 
 def next_day_features(series: DataFrame, keys: Sequence[str] = METER) -> DataFrame:

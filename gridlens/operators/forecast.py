@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import metrics
 from gridlens.functions.columns import is_finite
 from gridlens.operators.features import (
     MAX_LAG,
@@ -116,7 +117,7 @@ def walk_forward_forecast(
         fitted.append(("walk_forward", m))
     steps = horizon if not horizon_col else _max_int(series, horizon_col)
     fc = recursive_forecast(m, train, steps, keys, horizon_col)
-    return test.join(fc.select(*keys, "ds", "yhat"), [*keys, "ds"], "left")
+    return attach_predictions(test, fc, keys)
 
 
 def _max_int(df: DataFrame, col: str) -> int:
@@ -185,26 +186,28 @@ def backtest_forecast(
 def forecast_accuracy(evaluation: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """Per key: rows kept (y and yhat finite), RMSE, MAPE (rows with y != 0), sMAPE (rows
     where y and yhat are not both 0) and WAPE, each NULL when no row qualifies or its
-    denominator is 0."""
-    y, yh = F.col("y"), F.col("yhat")
+    denominator is 0.  Keys whose rows are all dropped keep a row with n = 0."""
     ok = is_finite("y") & is_finite("yhat")
-    err = F.abs(y - yh)
+    y = F.when(ok, F.col("y"))
+    yh = F.when(ok, F.col("yhat"))
     g = evaluation.groupBy(*keys).agg(
-        F.count_if(ok).alias("n"),
-        F.avg(F.when(ok, (y - yh) * (y - yh))).alias("_mse"),
-        F.avg(F.when(ok & (y != 0), err / F.abs(y))).alias("_mape"),
-        F.avg(F.when(ok & ~((y == 0) & (yh == 0)), err / ((F.abs(y) + F.abs(yh)) / 2.0))).alias("_smape"),
-        F.sum(F.when(ok, err)).alias("_abs_err"),
-        F.sum(F.when(ok, F.abs(y))).alias("_abs_y"),
-    )
-    return g.select(
-        *keys,
-        F.col("n").cast("long"),
-        F.sqrt("_mse").alias("rmse"),
-        (F.col("_mape") * 100.0).alias("mape"),
-        (F.col("_smape") * 100.0).alias("smape"),
-        F.when(F.col("_abs_y") > 0, F.col("_abs_err") / F.col("_abs_y") * 100.0).alias("wape"),
+        F.count_if(ok).cast("long").alias("n"),
+        metrics.rmse(y, yh).alias("rmse"),
+        metrics.mape(y, yh).alias("mape"),
+        metrics.smape(y, yh).alias("smape"),
+        metrics.wape(y, yh).alias("wape"),
     )
+    return g
+
+
+def attach_predictions(actuals: DataFrame, preds: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Actual rows with the prediction of the same day (NULL where none)."""
+    return actuals.join(preds.select(*keys, "ds", "yhat"), [*keys, "ds"], "left")
+
+
+def attach_actuals(actuals: DataFrame, preds: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Every prediction with the actual value of its day (NULL where none)."""
+    return actuals.select(*keys, "ds", "y").join(preds.select(*keys, "ds", "yhat"), [*keys, "ds"], "right")
 
 
 def forecast_timeline(

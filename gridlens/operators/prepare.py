@@ -11,10 +11,12 @@ small and falls back to a (skew-aware) sort-merge join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.columns import clip, ntz_epoch_seconds, sum0
+from gridlens.functions.columns import clip, is_finite, join_on_keys, ntz_epoch_seconds, sum0
 
 # Interval assumed when a meter has a single reading (hours).
 DEFAULT_INTERVAL_H = 0.25
@@ -118,38 +120,129 @@ def meter_profile(cur: DataFrame) -> DataFrame:
     )
 
 
+def with_reactive_energy(df: DataFrame) -> DataFrame:
+    """``kvarh`` = lagging + leading reactive energy, missing parts counted as 0 (the two
+    are added, not netted)."""
+    return df.withColumn(
+        "kvarh", F.coalesce(F.col("kvarh_lag"), F.lit(0.0)) + F.coalesce(F.col("kvarh_lead"), F.lit(0.0))
+    )
+
+
+def with_calendar(df: DataFrame) -> DataFrame:
+    """``ds`` (date), ``hour`` (0-23), ``month`` (1-12) and ``weekday`` (Monday = 0)."""
+    return (
+        df.withColumn("ds", F.to_date("ts"))
+        .withColumn("hour", F.hour("ts"))
+        .withColumn("month", F.month("ts"))
+        .withColumn("weekday", F.weekday("ts"))
+    )
+
+
+def with_week_status(df: DataFrame) -> DataFrame:
+    """Adds ``week_status`` ('Weekend' on Saturday and Sunday, else 'Weekday') only when
+    the input has no such column; supplied values, NULL included, are kept."""
+    if "week_status" in df.columns:
+        return df
+    wd = F.col("weekday") if "weekday" in df.columns else F.weekday("ts")
+    return df.withColumn("week_status", F.when(wd >= 5, "Weekend").otherwise("Weekday"))
+
+
+def infer_interval(cur: DataFrame) -> DataFrame:
+    """Per meter: ``interval_h``, hours between its two earliest readings (0.25 with one)."""
+    return first_two_readings(cur).select("meter_id", interval_hours().alias("interval_h"))
+
+
+def with_reported_pf(df: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """``pf_rep``: the larger of lagging and leading PF, divided by 100 on every row of a
+    key whose largest value exceeds 1.5, clipped to [0, 1].  Uses a ``percent_scale``
+    column when present, else computes it per key."""
+    r = df.withColumn("_pf_raw", F.greatest("pf_lag", "pf_lead"))
+    added = "percent_scale" not in r.columns
+    if added:
+        scale = r.groupBy(*keys).agg(
+            F.coalesce(F.max("_pf_raw") > PERCENT_PF_LIMIT, F.lit(False)).alias("percent_scale")
+        )
+        r = join_on_keys(r, scale, keys)
+    div = F.when(F.col("percent_scale"), F.lit(100.0)).otherwise(F.lit(1.0))
+    r = r.withColumn("pf_rep", clip(F.col("_pf_raw") / div, 0.0, 1.0)).drop("_pf_raw")
+    return r.drop("percent_scale") if added else r
+
+
+def with_active_power(df: DataFrame) -> DataFrame:
+    """``kw`` = kwh / interval_h."""
+    return df.withColumn("kw", F.col("kwh") / F.col("interval_h"))
+
+
+def with_carbon_intensity(df: DataFrame) -> DataFrame:
+    """``ci`` = co2_t / kwh where kwh > 0 (tonnes CO2 per kWh), else NULL."""
+    return df.withColumn("ci", F.when(F.col("kwh") > 0, F.col("co2_t") / F.col("kwh")))
+
+
+def derived_pf() -> Column:
+    """PF from energies, kwh / sqrt(kwh^2 + kvarh^2), where both are positive."""
+    kwh, kvarh = F.col("kwh"), F.col("kvarh")
+    return F.when((kwh > 0) & (kvarh > 0), kwh / F.sqrt(kwh * kwh + kvarh * kvarh))
+
+
+def with_derived_pf(df: DataFrame) -> DataFrame:
+    """``pf_calc``: PF derived from active and reactive energy."""
+    return df.withColumn("pf_calc", derived_pf())
+
+
+def with_effective_pf(df: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """``pf``: when a key's mean reported PF exceeds 0.98 and its reactive energy total is
+    positive, the derived PF (falling back to the reported one), else the reported PF;
+    clipped to [0.01, 0.999], NULL kept.  Uses a ``uses_derived`` column when present."""
+    r = df
+    added = "uses_derived" not in r.columns
+    if added:
+        flag = r.groupBy(*keys).agg(
+            F.coalesce((F.avg("pf_rep") > SATURATED_PF_MEAN) & (F.sum("kvarh") > 0), F.lit(False)).alias(
+                "uses_derived"
+            )
+        )
+        r = join_on_keys(r, flag, keys)
+    pf = F.when(F.col("uses_derived"), F.coalesce(derived_pf(), F.col("pf_rep"))).otherwise(F.col("pf_rep"))
+    r = r.withColumn("pf", clip(pf, PF_FLOOR, PF_CEIL))
+    return r.drop("uses_derived") if added else r
+
+
+def with_apparent_power(df: DataFrame) -> DataFrame:
+    """``kva`` = kw / pf where pf > 0."""
+    return df.withColumn("kva", F.when(F.col("pf") > 0, F.col("kw") / F.col("pf")))
+
+
+def drop_non_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose listed columns are all present and finite."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & is_finite(c)
+    return df.filter(cond)
+
+
 def prepare_readings(cur: DataFrame, interval_h: float | None = None) -> DataFrame:
     """Derived columns for every current reading (see ``PREPARED_COLUMNS``).
 
     ``cur`` is current readings (one row per meter_id, ts).  ``interval_h`` overrides
-    the interval inferred from each meter's first two readings.
+    the interval inferred from each meter's first two readings.  The whole-meter figures
+    come from one ``meter_profile`` aggregate; the steps then run as one projection.
     """
-    prof = meter_profile(cur).select(
-        "meter_id", "interval_h", "percent_scale", "uses_derived"
-    )
+    prof = meter_profile(cur).select("meter_id", "interval_h", "percent_scale", "uses_derived")
     if interval_h is not None:
         prof = prof.withColumn("interval_h", F.lit(float(interval_h)))
-    w = _with_raw_pf(cur).join(prof, "meter_id")
-    scale = F.when(F.col("percent_scale"), F.lit(100.0)).otherwise(F.lit(1.0))
-    pf_rep = clip(F.col("pf_raw") / scale, 0.0, 1.0)
-    kwh, kvarh = F.col("kwh"), F.col("kvarh")
-    pf_calc = F.when((kwh > 0) & (kvarh > 0), kwh / F.sqrt(kwh * kwh + kvarh * kvarh))
-    pf = clip(
-        F.when(F.col("uses_derived"), F.coalesce(pf_calc, F.col("pf_rep"))).otherwise(F.col("pf_rep")),
-        PF_FLOOR,
-        PF_CEIL,
-    )
-    out = (
-        w.withColumn("pf_rep", pf_rep)
-        .withColumn("kw", kwh / F.col("interval_h"))
-        .withColumn("ci", F.when(kwh > 0, F.col("co2_t") / kwh))
-        .withColumn("pf", pf)
-        .withColumn("kva", F.when(F.col("pf") > 0, F.col("kw") / F.col("pf")))
-        .withColumn("ds", F.to_date("ts"))
-        .withColumn("hour", F.hour("ts"))
-        .withColumn("month", F.month("ts"))
-        .withColumn("weekday", F.weekday("ts"))
-    )
+    steps = [
+        with_reactive_energy,
+        with_reported_pf,
+        with_active_power,
+        with_carbon_intensity,
+        with_effective_pf,
+        with_apparent_power,
+        with_calendar,
+        with_week_status,
+    ]
+    out = cur.join(prof, "meter_id")
+    for step in steps:
+        out = out.transform(step)
     return out.select(*PREPARED_COLUMNS)
 
 

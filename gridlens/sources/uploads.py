@@ -266,3 +266,30 @@ def infer_upload_schema(uploads: DataFrame) -> DataFrame:
         F.col("n_values").cast("long"),
         F.col("n_missing").cast("long"),
     )
+
+
+def csv_files_as_uploads(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
+    """Meter CSV exports stored as files (a folder or glob) in the shape of upload rows:
+    one row per file with its whole text, an id derived from the file path, the file's
+    modification time as upload time, and ``meter_id`` given or taken from the file name
+    (the part before the first ``_`` or ``.``)."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("content"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+    )
+    meter = F.lit(meter_id) if meter_id else F.regexp_extract("file_name", r"^([^_.]+)", 1)
+    return files.select(
+        F.abs(F.xxhash64("_path")).alias("upload_id"),
+        meter.alias("meter_id"),
+        "file_name",
+        "uploaded_at",
+        F.lit(date_format).cast("string").alias("date_format"),
+        "content",
+    )
+
+
+def read_meter_csv(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
+    """Typed reading rows of meter CSV files at ``path`` (see ``ingest_csv_uploads``)."""
+    return ingest_csv_uploads(csv_files_as_uploads(spark, path, meter_id, date_format))

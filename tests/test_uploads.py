@@ -62,3 +62,23 @@ def test_schema_inference(uploads):
     assert s[(1, "kWh")]["inferred_type"] == "float64"
     assert s[(1, "CO2(tCO2)")]["inferred_type"] == "object"
     assert s[(1, "date")]["role"] == "time" and s[(1, "kwh")]["role"] == "pass_through"
+
+
+def test_read_csv_files(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
+    # Made-up exports of two meters.
+    with open(os.path.join(folder, "MA_2024.csv"), "w") as f:
+        f.write("Date,Usage,tCO2\n2024-03-01 00:00:00,5,0.004\n2024-03-01 00:15:00,6,0.005\n")
+    with open(os.path.join(folder, "MB.csv"), "w") as f:
+        f.write("time,Energy_kWh,CO2_t,Load_Type\n2024-03-02 10:00,7,0.006,Light_Load\n")
+    from gridlens.sources.uploads import read_meter_csv
+
+    rows = sorted((r["meter_id"], r["ts"], r["kwh"]) for r in read_meter_csv(spark, folder).collect())
+    assert rows == [
+        ("MA", dt.datetime(2024, 3, 1, 0, 0), 5.0),
+        ("MA", dt.datetime(2024, 3, 1, 0, 15), 6.0),
+        ("MB", dt.datetime(2024, 3, 2, 10, 0), 7.0),
+    ]
