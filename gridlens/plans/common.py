@@ -22,3 +22,30 @@ def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation reads them in several passes (per-meter figures, first readings, rows),
     and re-deriving them would repeat the merge shuffle in every pass."""
     return prepare_readings(materialize(load_current(spark, data_dir), "current"))
+
+
+def write_prepared(prepared: DataFrame, path: str) -> None:
+    """Writes prepared readings partitioned by date, each file sorted by meter and time so
+    a meter's day is contiguous (date partitions stay few even for a large fleet).  Only
+    the dates present in ``prepared`` are replaced."""
+    (
+        prepared.repartition("ds")
+        .sortWithinPartitions("meter_id", "ts")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ds")
+        .parquet(path)
+    )
+
+
+def write_enriched(enriched: DataFrame, path: str) -> None:
+    """Writes enriched readings partitioned by site and date (unregistered meters under a
+    NULL site), replacing only the partitions present."""
+    (
+        enriched.repartition("site_code", "ds")
+        .sortWithinPartitions("meter_id", "ts")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("site_code", "ds")
+        .parquet(path)
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from gridlens.sources import tables, uploads
+from gridlens.streaming.uploads import ingest_upload_batch
 
 
 def run_ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,20 @@ def run_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload and header column: the inferred type."""
     return uploads.infer_upload_schema(tables.csv_uploads(spark, data_dir))
+
+
+def land_uploads(spark: SparkSession, new_uploads: DataFrame, out_dir: str) -> int:
+    """Parses uploads not yet landed under ``out_dir`` and writes their rows (partitioned
+    by upload), validation rows, rejected uploads and quarantined lines.  Uploads already
+    present in the validation table are skipped, so a rerun after a stop neither loses nor
+    repeats an upload.  Returns the number of uploads landed."""
+    try:
+        done = spark.read.parquet(f"{out_dir.rstrip('/')}/validation").select("upload_id")
+        new_uploads = new_uploads.join(done, "upload_id", "left_anti")
+    except AnalysisException:
+        pass
+    todo = new_uploads.checkpoint(eager=True)
+    n = todo.count()
+    if n:
+        ingest_upload_batch(todo, out_dir)
+    return n

@@ -82,3 +82,17 @@ def test_read_csv_files(spark):
         ("MA", dt.datetime(2024, 3, 1, 0, 15), 6.0),
         ("MB", dt.datetime(2024, 3, 2, 10, 0), 7.0),
     ]
+
+
+def test_landing_is_idempotent(spark, uploads):
+    import tempfile
+
+    from gridlens.plans.uploads import land_uploads
+
+    out = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    assert land_uploads(spark, uploads.filter("upload_id <= 2"), out) == 2
+    assert land_uploads(spark, uploads, out) == 2
+    assert land_uploads(spark, uploads, out) == 0
+    rows = spark.read.parquet(f"{out}/rows")
+    assert rows.count() == ingest_csv_uploads(uploads).count()
+    assert {r["upload_id"] for r in spark.read.parquet(f"{out}/rejected").collect()} == {4}
