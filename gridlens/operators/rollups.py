@@ -49,6 +49,18 @@ def daily_rollup(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     )
 
 
+def monthly_rollup(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Per key and calendar month (first day of the month): readings, energy and CO2
+    totals, mean PF and mean CI - the unit plants are billed and reported in."""
+    return prepared.groupBy(*keys, F.trunc("ds", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        sum0("kwh").alias("kwh"),
+        sum0("co2_t").alias("co2_t"),
+        F.avg("pf").alias("avg_pf"),
+        F.avg("ci").alias("avg_ci"),
+    )
+
+
 def hour_of_day_profile(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """Per key and hour of day: mean energy, CO2, CI and PF per reading."""
     return prepared.groupBy(*keys, "hour").agg(

@@ -59,6 +59,11 @@ def run_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_rollup(load_prepared(spark, data_dir))
 
 
+def run_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and calendar month: readings, energy, CO2, mean PF and mean intensity."""
+    return rollups.monthly_rollup(load_prepared(spark, data_dir))
+
+
 def run_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and hour of day: means per reading."""
     return rollups.hour_of_day_profile(load_prepared(spark, data_dir))

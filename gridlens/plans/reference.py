@@ -23,6 +23,7 @@ REFERENCE_FILES = {
     "daily_coverage": "daily_coverage",
     "kpi_summary": "kpi_summary",
     "daily_rollup": "daily_rollup",
+    "monthly_rollup": "monthly_rollup",
     "hour_of_day_profile": "hour_of_day_profile",
     "load_type_benchmark": "load_type_benchmark",
     "reactive_ratio": "reactive_ratio",
