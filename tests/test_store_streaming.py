@@ -52,3 +52,23 @@ def test_refresh_skips_applied_batches(spark, small_dir):
     first = apply_batches(spark, store, raw)
     again = apply_batches(spark, store, raw)
     assert first["batches"] > 0 and again["batches"] == 0
+
+
+def test_upload_stream_restart(spark, odd_dir):
+    from gridlens.sources.uploads import ingest_csv_uploads
+    from gridlens.streaming.uploads import start_upload_stream
+
+    landing = tempfile.mkdtemp(prefix="run-uploads-", dir="/tmp")
+    up = tables.csv_uploads(spark, odd_dir)
+    ids = sorted(r["upload_id"] for r in up.select("upload_id").collect())
+    half = ids[len(ids) // 2]
+    up.filter(F.col("upload_id") < half).coalesce(1).write.parquet(f"{landing}/a")
+    work = tempfile.mkdtemp(prefix="run-upload-stream-", dir="/tmp")
+    start_upload_stream(spark, f"{landing}/*", f"{work}/out", f"{work}/ck").awaitTermination()
+    up.filter(F.col("upload_id") >= half).coalesce(1).write.parquet(f"{landing}/b")
+    start_upload_stream(spark, f"{landing}/*", f"{work}/out", f"{work}/ck").awaitTermination()
+    got = spark.read.parquet(f"{work}/out/rows").select(*ingest_csv_uploads(up).columns)
+    exp = ingest_csv_uploads(up)
+    assert got.count() == exp.count()
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{work}/out/validation").count() == len(ids)
