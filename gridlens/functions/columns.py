@@ -68,9 +68,17 @@ def ntz_epoch_seconds(ts: Column | str) -> Column:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys``; with no keys, ``right`` must hold one row (a whole-table
-    figure) and is attached through a constant key."""
+    """Equi-join on ``keys``.  With no keys, ``right`` is a whole-table figure (an
+    aggregate without grouping, at most one row): it is fetched and attached to every
+    row of ``left`` as literals, so no join is planned."""
     if keys:
         return left.join(right, list(keys), how)
-    one = "_whole_table"
-    return left.withColumn(one, F.lit(1)).join(right.withColumn(one, F.lit(1)), one, how).drop(one)
+    rows = right.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("a whole-table figure must have at most one row")
+    if not rows and how == "inner":
+        return left.limit(0).withColumns({f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields})
+    values = rows[0].asDict() if rows else {}
+    return left.withColumns(
+        {f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in right.schema.fields}
+    )
