@@ -293,3 +293,64 @@ def csv_files_as_uploads(spark, path: str, meter_id: str | None = None, date_for
 def read_meter_csv(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
     """Typed reading rows of meter CSV files at ``path`` (see ``ingest_csv_uploads``)."""
     return ingest_csv_uploads(csv_files_as_uploads(spark, path, meter_id, date_format))
+
+
+# Canonical names of the optional measures and labels, by their header names.
+_OPTIONAL_BY_HEADER = OPTIONAL_COLUMNS
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Renames the columns of a meter CSV read with a header (``spark.read.csv(path,
+    header=True)``) to canonical names: ``raw_ts``, ``kwh``, ``co2_t``, the optional
+    measures and labels; adds absent optional columns as NULL; keeps pass-through
+    columns, suffixing any whose name collides (case-insensitively) with a canonical one.
+
+    Columns are renamed by position, since header names such as ``kWh`` and ``kwh`` can
+    both be present and Spark resolves names case-insensitively.  Raises when the time,
+    energy or CO2 column is missing.
+    """
+    known = set(TIME_ALIASES + ENERGY_ALIASES + CO2_ALIASES) | set(_OPTIONAL_BY_HEADER)
+    names = []
+    for i, n in enumerate(df.columns):
+        # Spark's CSV reader suffixes duplicate header names with their position.
+        base = n[: -len(str(i))] if n.endswith(str(i)) else n
+        names.append(base if n not in known and base in known else n)
+    chosen = {}
+    for role, aliases in (("raw_ts", TIME_ALIASES), ("kwh", ENERGY_ALIASES), ("co2_t", CO2_ALIASES)):
+        hit = next((a for a in aliases if a in names), None)
+        if hit is None:
+            raise ValueError(f"no column for {role}; expected one of {aliases}")
+        chosen[names.index(hit)] = role
+    for header, out in _OPTIONAL_BY_HEADER.items():
+        if header in names and names.index(header) not in chosen:
+            chosen[names.index(header)] = out
+    canonical = {c.lower() for c in ["raw_ts", "kwh", "co2_t", *_OPTIONAL_BY_HEADER.values()]}
+    renamed = []
+    for i, n in enumerate(names):
+        if i in chosen:
+            renamed.append(chosen[i])
+        elif n.lower() in canonical:
+            renamed.append(f"{n}_extra")
+        else:
+            renamed.append(n)
+    out = df.toDF(*renamed)
+    for c in _OPTIONAL_BY_HEADER.values():
+        if c not in out.columns:
+            kind = "string" if c in ("week_status", "load_type") else "double"
+            out = out.withColumn(c, F.lit(None).cast(kind))
+    return out
+
+
+def parse_timestamps(df: DataFrame, formats: list[str] | None = None) -> DataFrame:
+    """Adds ``ts`` parsed from the trimmed ``raw_ts`` with the first of ``formats`` that
+    fits (ISO with or without seconds by default) and drops rows where none fits."""
+    t = F.trim(F.col("raw_ts").cast("string"))
+    ts = F.coalesce(*[parse_ntz(t, f) for f in (formats or DEFAULT_TIME_PATTERNS)])
+    return df.withColumn("ts", ts).filter(F.col("ts").isNotNull())
+
+
+def coerce_measures(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Casts the measures to double leniently: text that is not a finite decimal number,
+    NaN and infinities become NULL."""
+    cols = cols or ["kwh", "co2_t", *[c for c in _OPTIONAL_BY_HEADER.values() if c not in ("week_status", "load_type")]]
+    return df.withColumns({c: decimal_or_null(F.col(c).cast("string")) for c in cols if c in df.columns})

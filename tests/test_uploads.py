@@ -96,3 +96,24 @@ def test_landing_is_idempotent(spark, uploads):
     rows = spark.read.parquet(f"{out}/rows")
     assert rows.count() == ingest_csv_uploads(uploads).count()
     assert {r["upload_id"] for r in spark.read.parquet(f"{out}/rejected").collect()} == {4}
+
+
+def test_normalize_parse_and_coerce(spark):
+    import os
+    import tempfile
+
+    from gridlens.sources.uploads import coerce_measures, normalize_columns, parse_timestamps
+
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
+    # Made-up export with two energy aliases (kWh and kwh) and junk values.
+    with open(os.path.join(folder, "m.csv"), "w") as f:
+        f.write("Time,kWh,kwh,CO2,Load_Type\n2024-03-01 00:00,5,5000,0.004,Light_Load\nbad,6,6000,n/a,\n")
+    raw = spark.read.csv(folder, header=True)
+    df = coerce_measures(parse_timestamps(normalize_columns(raw)))
+    rows = df.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["kwh"], r["co2_t"], r["load_type"], r["kwh_extra"]) == (5.0, 0.004, "Light_Load", "5000")
+    assert r["ts"] == dt.datetime(2024, 3, 1, 0, 0) and r["pf_lag"] is None
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([("x", 1.0)], "date string, Usage double"))
