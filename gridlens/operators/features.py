@@ -55,9 +55,13 @@ def lag_columns(keys: Sequence[str] = METER, max_lag: int = MAX_LAG) -> list[Col
     return [F.lag("y", k).over(w).alias(f"lag_{k}") for k in range(1, max_lag + 1)]
 
 
-def rolling_columns(keys: Sequence[str] = METER, windows: Sequence[int] = ROLL_WINDOWS) -> list[Column]:
+def rolling_columns(
+    keys: Sequence[str] = METER,
+    windows: Sequence[int] = ROLL_WINDOWS,
+    kinds: Sequence[str] = ("mean", "std", "median"),
+) -> list[Column]:
     """Mean, sample std and median of the previous n rows (current row excluded), NULL
-    until n rows precede, for each n in ``windows``."""
+    until n rows precede, for each n in ``windows`` (``kinds`` selects the statistics)."""
     w = _order(keys)
     stats = {"mean": [], "std": [], "median": []}
     for n in windows:
@@ -66,7 +70,7 @@ def rolling_columns(keys: Sequence[str] = METER, windows: Sequence[int] = ROLL_W
         stats["mean"].append(F.when(full, F.avg("y").over(frame)).alias(f"roll_mean_{n}"))
         stats["std"].append(F.when(full, F.stddev_samp("y").over(frame)).alias(f"roll_std_{n}"))
         stats["median"].append(F.when(full, F.percentile("y", 0.5).over(frame)).alias(f"roll_median_{n}"))
-    return stats["mean"] + stats["std"] + stats["median"]
+    return [c for k in kinds for c in stats[k]]
 
 
 def last_week_column(keys: Sequence[str] = METER) -> Column:
@@ -100,6 +104,18 @@ def with_rolling_stats(series: DataFrame, windows: Sequence[int] = ROLL_WINDOWS,
     return series.select("*", *rolling_columns(keys, windows))
 
 
+def with_rolling_mean(series: DataFrame, windows: Sequence[int] = ROLL_WINDOWS, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", *rolling_columns(keys, windows, ("mean",)))
+
+
+def with_rolling_std(series: DataFrame, windows: Sequence[int] = ROLL_WINDOWS, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", *rolling_columns(keys, windows, ("std",)))
+
+
+def with_rolling_median(series: DataFrame, windows: Sequence[int] = ROLL_WINDOWS, keys: Sequence[str] = METER) -> DataFrame:
+    return series.select("*", *rolling_columns(keys, windows, ("median",)))
+
+
 def with_last_week(series: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     return series.select("*", last_week_column(keys))
 

@@ -102,3 +102,24 @@ def test_models_beat_the_mean(spark, fit):
     for _, g in p.groupby("meter_id"):
         rmse = np.sqrt(np.mean((g["y"] - g["yhat"]) ** 2))
         assert rmse < g["y"].std(ddof=0)
+
+
+def test_feature_families_compose(spark):
+    s = ramp(spark, 40)
+    parts = feat.with_fourier(feat.with_day_features(feat.with_last_week(feat.with_rolling_median(
+        feat.with_rolling_std(feat.with_rolling_mean(feat.with_lags(s)))))))
+    whole = feat.forecast_features(s)
+    a = parts.dropna().orderBy("ds").select(*whole.columns).toPandas()
+    b = whole.orderBy("ds").toPandas()
+    assert a.shape == b.shape
+    assert np.allclose(a[feat.PREDICTORS].to_numpy(dtype=float), b[feat.PREDICTORS].to_numpy(dtype=float))
+
+
+def test_standardize_round_trip(spark):
+    from gridlens.operators.models import scaling_table, standardize, to_original_units
+
+    f = feat.forecast_features(seasonal(spark, 120))
+    sc = scaling_table(f)
+    z = standardize(f, sc).select("meter_id", "ds", "y", F.col("z__y").alias("zhat"))
+    back = to_original_units(z, sc).toPandas()
+    assert np.allclose(back["yhat"], back["y"])
