@@ -19,7 +19,6 @@ from gridlens.plans.common import load_prepared
 from gridlens.session import work_path
 
 JOB_BOOSTING_ROUNDS = 30
-KEYS = ["meter_id"]
 
 
 def _model_params(model: str, boosting_rounds: int) -> dict:

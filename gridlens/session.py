@@ -24,6 +24,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Sets ``RECOMMENDED_CONF`` on the session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
