@@ -61,6 +61,26 @@ def monthly_rollup(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFram
     )
 
 
+def peak_demand(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Per key and calendar month: the highest interval power (kW), when it first
+    occurred, the mean power and the load factor (mean / peak, NULL unless the peak is
+    positive) - the figures demand charges and capacity planning use."""
+    kw = F.col("kw")
+    g = prepared.filter(kw.isNotNull()).groupBy(*keys, F.trunc("ds", "month").alias("month_start")).agg(
+        F.max("kw").alias("peak_kw"),
+        F.min(F.struct((-kw).alias("k"), F.col("ts").alias("ts"))).alias("_p"),
+        F.avg("kw").alias("avg_kw"),
+    )
+    return g.select(
+        *keys,
+        "month_start",
+        "peak_kw",
+        F.col("_p.ts").alias("peak_ts"),
+        "avg_kw",
+        F.when(F.col("peak_kw") > 0, F.col("avg_kw") / F.col("peak_kw")).alias("load_factor"),
+    )
+
+
 def hour_of_day_profile(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """Per key and hour of day: mean energy, CO2, CI and PF per reading."""
     return prepared.groupBy(*keys, "hour").agg(

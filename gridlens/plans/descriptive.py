@@ -64,6 +64,11 @@ def run_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_rollup(load_prepared(spark, data_dir))
 
 
+def run_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and month: peak interval power, its time, mean power and load factor."""
+    return rollups.peak_demand(load_prepared(spark, data_dir))
+
+
 def run_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and hour of day: means per reading."""
     return rollups.hour_of_day_profile(load_prepared(spark, data_dir))

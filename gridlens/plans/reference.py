@@ -24,6 +24,7 @@ REFERENCE_FILES = {
     "kpi_summary": "kpi_summary",
     "daily_rollup": "daily_rollup",
     "monthly_rollup": "monthly_rollup",
+    "peak_demand": "peak_demand",
     "hour_of_day_profile": "hour_of_day_profile",
     "load_type_benchmark": "load_type_benchmark",
     "reactive_ratio": "reactive_ratio",
