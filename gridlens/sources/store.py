@@ -214,16 +214,6 @@ def kpis_from_partials(stats: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _partition_filter(parts: list, cols: list[str]) -> Column:
-    cond = F.lit(False)
-    for values in parts:
-        term = F.lit(True)
-        for c, v in zip(cols, values):
-            term = term & (F.col(c) == F.lit(v))
-        cond = cond | term
-    return cond
-
-
 def _replace_meters(
     spark: SparkSession, store: ReadingStore, name: str, rows: DataFrame, meters_hit: DataFrame, buckets: list
 ) -> None:
@@ -268,12 +258,14 @@ def apply_batches(
 
     new = merge_current(parsed).withColumn("bucket", bucket).withColumn("month", F.date_format("ts", "yyyy-MM"))
     new = new.checkpoint(eager=True)
-    parts = [tuple(r) for r in new.select("bucket", "month").distinct().collect()]
+    touched = new.select("bucket", "month").distinct().checkpoint(eager=True)
+    parts = [tuple(r) for r in touched.collect()]
 
-    # current: merge touched partitions with the new rows
+    # current: merge touched partitions with the new rows; the semi-join on the touched
+    # partition keys (at most buckets x months rows) prunes the scan to those partitions
     existing = store.read(spark, "current")
     if existing is not None and parts:
-        old = existing.filter(_partition_filter(parts, ["bucket", "month"])).select(*CURRENT_COLUMNS)
+        old = existing.join(F.broadcast(touched), ["bucket", "month"], "left_semi").select(*CURRENT_COLUMNS)
         merged = merge_current(old.unionByName(new.select(*CURRENT_COLUMNS)))
     else:
         merged = new.select(*CURRENT_COLUMNS)
