@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features as feat
 from gridlens.operators import forecast as fc
-from gridlens.operators.models import fit_boosted_trees, fit_kernel_regression
+from gridlens.operators.models import fit_boosted_trees, fit_kernel_regression, score_features
 from gridlens.operators.rollups import daily_rollup
 from gridlens.plans.common import load_prepared
 from gridlens.session import work_path
@@ -87,7 +87,7 @@ def run_score_features(spark: SparkSession, data_dir: str, boosting_rounds: int
     training days."""
     series = load_series(spark, data_dir)
     m = fit_boosted_trees(_train_features(series), max_iter=boosting_rounds)
-    return m.predict(feat.forecast_features(series)).select("meter_id", "ds", "y", "yhat")
+    return score_features(m, feat.forecast_features(series)).select("meter_id", "ds", "y", "yhat")
 
 
 def run_recursive_forecast(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:

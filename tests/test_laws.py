@@ -117,3 +117,23 @@ def test_approximate_load_shift_bounds(prepared):
         least = rows.filter(F.col("ci") >= hi_thr).count()
         assert least <= approx[m]["n_dirty"] <= most
         assert approx[m]["baseline_co2_t"] == pytest.approx(exact[m]["baseline_co2_t"])
+
+
+def test_approximate_dirtiest_intervals_bound(prepared):
+    from gridlens.operators.ranking import dirtiest_intervals
+
+    exact = dirtiest_intervals(prepared).toPandas()
+    approx = dirtiest_intervals(prepared, approximate=True).toPandas()
+    usable = prepared.filter(F.col("ci").isNotNull())
+    q = {r["meter_id"]: r for r in exact_quantiles(usable, ["meter_id"], "ci", [0.989, 0.991]).collect()}
+    for m, g in exact.groupby("meter_id"):
+        a = approx[approx["meter_id"] == m]
+        rows = usable.filter(F.col("meter_id") == m)
+        if rows.filter(F.col("ci") >= q[m][quantile_column_name(0.991)]).count() >= 200:
+            assert list(a["ts"]) == list(g["ts"])
+        else:
+            lo = q[m][quantile_column_name(0.989)]
+            hi = q[m][quantile_column_name(0.991)]
+            differ = set(a["ts"]) ^ set(g["ts"])
+            between = {r["ts"] for r in rows.filter((F.col("ci") >= lo) & (F.col("ci") <= hi)).collect()}
+            assert differ <= between
