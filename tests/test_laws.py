@@ -137,3 +137,18 @@ def test_approximate_dirtiest_intervals_bound(prepared):
             differ = set(a["ts"]) ^ set(g["ts"])
             between = {r["ts"] for r in rows.filter((F.col("ci") >= lo) & (F.col("ci") <= hi)).collect()}
             assert differ <= between
+
+
+def test_pf_basis_reproduces_preparation(spark, odd_dir, prepared):
+    from gridlens.operators.prepare import pf_basis
+
+    flags = pf_basis(load_current(spark, odd_dir))
+    rows = prepared.join(flags, "meter_id")
+    kwh, kvarh = F.col("kwh"), F.col("kvarh")
+    calc = F.when((kwh > 0) & (kvarh > 0), kwh / F.sqrt(kwh * kwh + kvarh * kvarh))
+    pick = F.when(F.col("uses_derived"), F.coalesce(calc, F.col("pf_rep"))).otherwise(F.col("pf_rep"))
+    clipped = F.when(pick < 0.01, 0.01).when(pick > 0.999, 0.999).otherwise(pick)
+    bad = rows.filter(~F.col("pf").eqNullSafe(clipped))
+    assert bad.count() == 0
+    scale = rows.filter(F.col("percent_scale") & F.col("pf_lag").isNotNull() & F.col("pf_rep").isNotNull())
+    assert scale.filter(F.col("pf_rep") > 1).count() == 0
