@@ -21,6 +21,8 @@ Tables under the store root (Parquet, written with dynamic partition overwrite):
 Whole-meter figures (interval, PF scale and branch) are re-derived for every meter a
 batch touches from its ``day_stats`` rows (a few hundred per meter-year), never by
 re-reading the meter's readings, so the cost of a batch follows the days it touches.
+Daily rows are compared and rewritten only for touched days, plus every day of a meter
+whose PF scale or branch flipped (the only whole-meter figures a daily row depends on).
 Every step is idempotent: re-applying a batch, or resuming after a failure between
 steps, gives the same tables.
 """
@@ -299,15 +301,39 @@ def apply_batches(
     meters_hit = touched_days.select("meter_id").distinct()
     meter_stats = stats.join(meters_hit, "meter_id", "left_semi")
     prof = profiles_from_partials(meter_stats).checkpoint(eager=True)
-    new_daily = daily_from_partials(meter_stats, prof).checkpoint(eager=True)
+    old_prof = store.read(spark, "profiles")
+    if old_prof is not None:
+        old_prof = old_prof.join(meters_hit, "meter_id", "left_semi").checkpoint(eager=True)
     new_kpis = kpis_from_partials(meter_stats, prof).withColumn("bucket", bucket)
-
     _replace_meters(spark, store, "kpis", new_kpis, meters_hit, touched_buckets)
     _replace_meters(spark, store, "profiles", prof.withColumn("bucket", bucket), meters_hit, touched_buckets)
 
+    # Daily rows depend on whole-meter figures only through the PF scale and branch: only
+    # touched days can change, plus every day of a meter whose PF choice flipped.
+    if old_prof is not None:
+        was = old_prof.select(
+            "meter_id", F.col("percent_scale").alias("_ps"), F.col("uses_derived").alias("_ud")
+        )
+        flipped = (
+            prof.join(was, "meter_id", "left")
+            .filter(
+                F.col("_ps").isNull()
+                | (F.col("_ps") != F.col("percent_scale"))
+                | (F.col("_ud") != F.col("uses_derived"))
+            )
+            .select("meter_id")
+        )
+        candidates = touched_days.unionByName(meter_stats.join(flipped, "meter_id", "left_semi").select("meter_id", "ds"))
+    else:
+        candidates = meter_stats.select("meter_id", "ds")
+    candidates = candidates.distinct().checkpoint(eager=True)
+    cand_days = sorted({r[0] for r in candidates.select("ds").distinct().collect()})
+    new_daily = daily_from_partials(meter_stats.join(candidates, ["meter_id", "ds"], "left_semi"), prof)
+    new_daily = new_daily.checkpoint(eager=True)
+
     old_daily = store.daily(spark)
-    if old_daily is not None:
-        mine = old_daily.join(meters_hit, "meter_id", "left_semi")
+    if old_daily is not None and cand_days:
+        mine = old_daily.filter(F.col("ds").isin(cand_days)).join(candidates, ["meter_id", "ds"], "left_semi")
         cols = ["kwh", "co2_t", "avg_pf", "avg_ci"]
         same = None
         for c in cols:
@@ -317,6 +343,7 @@ def apply_batches(
         changed_keys = cmp.filter(~same).select("meter_id", "ds")
     else:
         changed_keys = new_daily.select("meter_id", "ds")
+    changed_keys = changed_keys.checkpoint(eager=True)
     days = sorted({r[0] for r in changed_keys.select("ds").distinct().collect()})
     if days:
         rewrite = new_daily.join(changed_keys, ["meter_id", "ds"], "left_semi")
