@@ -3,7 +3,8 @@ batch (by the incremental refresh job or by a streaming query's micro-batches).
 
 Tables under the store root (Parquet, written with dynamic partition overwrite):
 
-* ``current``    - current readings, partitioned by meter bucket and month of ``ts``.
+* ``current``    - current readings, partitioned by meter bucket and period of ``ts``
+                   (month by default; ``period="day"`` for fleets with very large meters).
                    A batch rewrites only the partitions it touches: the new rows are
                    merged with those partitions' rows (latest delivery wins).
 * ``quarantine`` - landed rows whose time does not parse, partitioned by load key (the
@@ -60,6 +61,11 @@ class ReadingStore:
 
     root: str
     n_buckets: int = DEFAULT_BUCKETS
+    period: str = "month"
+
+    def period_of(self, ts: Column) -> Column:
+        """Partition value of a reading time: its month (``yyyy-MM``) or day."""
+        return F.date_format(ts, "yyyy-MM-dd" if self.period == "day" else "yyyy-MM")
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -258,26 +264,26 @@ def apply_batches(
     bad = parsed.filter(F.col("ts").isNull()).drop("ts").withColumn("load_key", F.lit(key))
     store._overwrite(bad.withColumn("bucket", bucket), "quarantine", ["load_key"])
 
-    new = merge_current(parsed).withColumn("bucket", bucket).withColumn("month", F.date_format("ts", "yyyy-MM"))
+    new = merge_current(parsed).withColumn("bucket", bucket).withColumn("period", store.period_of(F.col("ts")))
     new = new.checkpoint(eager=True)
-    touched = new.select("bucket", "month").distinct().checkpoint(eager=True)
+    touched = new.select("bucket", "period").distinct().checkpoint(eager=True)
     parts = [tuple(r) for r in touched.collect()]
 
     # current: merge touched partitions with the new rows; the semi-join on the touched
     # partition keys (at most buckets x months rows) prunes the scan to those partitions
     existing = store.read(spark, "current")
     if existing is not None and parts:
-        old = existing.join(F.broadcast(touched), ["bucket", "month"], "left_semi").select(*CURRENT_COLUMNS)
+        old = existing.join(F.broadcast(touched), ["bucket", "period"], "left_semi").select(*CURRENT_COLUMNS)
         merged = merge_current(old.unionByName(new.select(*CURRENT_COLUMNS)))
     else:
         merged = new.select(*CURRENT_COLUMNS)
     merged = (
         merged.withColumn("bucket", bucket)
-        .withColumn("month", F.date_format("ts", "yyyy-MM"))
+        .withColumn("period", store.period_of(F.col("ts")))
         .checkpoint(eager=True)
     )
     if parts:
-        store._overwrite(merged.sortWithinPartitions("meter_id", "ts"), "current", ["bucket", "month"])
+        store._overwrite(merged.sortWithinPartitions("meter_id", "ts"), "current", ["bucket", "period"])
 
     # day partials of touched (meter, ds)
     touched_days = new.select("meter_id", F.to_date("ts").alias("ds")).distinct()

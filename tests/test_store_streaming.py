@@ -47,11 +47,12 @@ def test_stream_restart_and_replay(spark, odd_dir):
 
 def test_refresh_skips_applied_batches(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-store-", dir="/tmp")
-    store = ReadingStore(f"{work}/store", n_buckets=4)
+    store = ReadingStore(f"{work}/store", n_buckets=4, period="day")
     raw = tables.interval_readings(spark, small_dir)
     first = apply_batches(spark, store, raw)
     again = apply_batches(spark, store, raw)
     assert first["batches"] > 0 and again["batches"] == 0
+    assert_frames_match(store.current(spark).toPandas(), current_readings(raw).toPandas())
 
 
 def test_upload_stream_restart(spark, odd_dir):
