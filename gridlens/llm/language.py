@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from gridlens.llm.text_arrays import WordArrays, chunks, mix
+from gridlens.llm.text_arrays import CHAR_BASE, WordArrays, chunks
 
 UNDETERMINED = "und"
 
@@ -52,9 +52,9 @@ def _letters(words: WordArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letter = _LETTERS[np.minimum(codes, len(_LETTERS) - 1)]
     at = np.flatnonzero(letter)
     plain = np.where(letter, codes, 0).astype(np.uint64)
-    before = np.where(at > 0, plain[at - 1], 0)
-    gram = (before << np.uint64(42)) | (plain[at] << np.uint64(21)) | plain[at + 1]
-    bucket = (mix(gram) >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
+    before = np.append(np.zeros(1, np.uint64), plain[:-1])
+    gram = ((before << np.uint64(42)) | (plain << np.uint64(21)) | np.append(plain[1:], before[:1]))[at]
+    bucket = ((gram * np.uint64(CHAR_BASE)) >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
     script = _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, codes[at], side="right") - 1]
     return at, bucket, script
 
@@ -116,10 +116,11 @@ def _word_scores(words: WordArrays, model: LanguageModel) -> tuple[np.ndarray, n
     upto = np.searchsorted(at, words.ends)
     since = np.searchsorted(at, words.starts)
     letters = upto - since
-    sums = np.zeros((len(at) + 1, len(model.languages)))
-    np.cumsum(model.scores[bucket], axis=0, dtype=np.float64, out=sums[1:])
-    scores = sums[upto] - sums[since]
+    scores = np.zeros((len(letters), len(model.languages)))
     if len(at):
+        spelled = letters > 0
+        for i, column in enumerate(np.ascontiguousarray(model.scores.T)):
+            scores[spelled, i] = np.add.reduceat(column[bucket], since[spelled])
         allowed = model.scripts[script[np.minimum(since, len(at) - 1)]]
         known = allowed.any(axis=1) & (letters > 0)
         scores = np.where(allowed | ~known[:, None], scores, OUT_OF_SCRIPT)

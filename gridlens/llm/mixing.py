@@ -23,7 +23,8 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 ROUNDING_LEVELS = 7
 TILT_LIMIT = 700.0
-TOLERANCE = 1e-3
+TOLERANCE = 1e-3  # of the last level; what earlier ones miss, later ones make up for
+PLAN = "_source string, source_size long, target double, _unit double, _lower double, _upper double, _tilt double"
 
 
 def word_count(text: str = "text"):
@@ -52,7 +53,7 @@ def _rate(tilt, size):
 
 
 def _solve_tilts(sizes: DataFrame, sources: pd.DataFrame, target: np.ndarray, room: np.ndarray,
-                 start: np.ndarray) -> np.ndarray:
+                 start: np.ndarray, tolerance: float) -> np.ndarray:
     """Newton iterations on the dual: the tilt of each source at which the rates of its
     documents in ``sizes`` (counts by source and size, ``room`` words in all) add up to
     ``target`` words.  Bisection takes over where a step leaves the bracketed root."""
@@ -77,81 +78,89 @@ def _solve_tilts(sizes: DataFrame, sources: pd.DataFrame, target: np.ndarray, ro
         with np.errstate(all="ignore"):
             step = tilt - gap / sums["slope"].to_numpy()
             middle = np.where(np.isfinite(low + high), (low + high) / 2, np.where(gap < 0, 2 * np.abs(tilt) + 1, -2 * np.abs(tilt) - 1))
-        done |= (np.abs(gap) <= TOLERANCE * target) | (np.abs(tilt) >= TILT_LIMIT) | (high - low < 1e-9)
+        done |= (np.abs(gap) <= tolerance * target) | (np.abs(tilt) >= TILT_LIMIT) | (high - low < 1e-9)
         tilt = np.where(done, tilt, np.where((step > low) & (step < high) & (np.abs(step - tilt) < 50), step, middle))
     return tilt
 
 
-def mix_sources(
+def _source_key(column: str = "source"):
+    return F.col(column).cast("string")
+
+
+def fit_mix(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE
 ) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text, source): doc_id, source, size (words),
-    source_size, target (words wanted from its source) and copies (0, 1 or 2).
+    """The plan of a mix of ``docs`` (doc_id, text, source): for each source its size and
+    target in words and, for each range of document sizes, the tilt of its rates.
 
     Sources in code point order, null last, weigh ``weights`` in turn and together give
-    ``total_share`` times all words; none gives more than twice what it has.  Documents
-    without words get no copy.  The copies depend only on doc_id, size and source, so runs
-    agree and repeated rows fare alike.  The number of sources must fit the driver.
+    ``total_share`` times all words; none gives more than twice what it has.  The plan has
+    a few rows per source, and the number of sources must fit the driver.
     """
     spark = docs.sparkSession
-    chance = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(11)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    counted = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
-    sources = counted.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("docs"), F.max("size").alias("largest")
-    ).toPandas()
-    if sources.empty:
-        return sized.select("doc_id", "source", "size", F.lit(0).cast("long").alias("source_size"),
-                            F.lit(0.0).alias("target"), F.lit(0).alias("copies"))
+    sized = materialize(docs.select("doc_id", _source_key().alias("source"), word_count().alias("size")), "sizes")
+    counted = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
+    sources = pd.DataFrame(counted.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("n")), F.sum("n"), F.max("size")
+    ).collect(), columns=["source", "source_size", "docs", "largest"])
     sources = sources.sort_values("source", na_position="last", ignore_index=True)
     sources["_s"] = np.arange(len(sources))
-    sources["unit"] = np.maximum(sources["source_size"] / sources["docs"], 1e-9)
-    weight = np.resize(np.asarray(weights, float), len(sources))
-    sources["target"] = share_targets(sources["source_size"], weight, total_share * sources["source_size"].sum())
-    names = F.broadcast(spark.createDataFrame(
-        sources[["source", "_s", "source_size", "target", "unit"]],
-        "source string, _s long, source_size long, target double, unit double",
-    ))
-    numbered = names.select(F.col("source").alias("_source"), "_s", "source_size", "target", "unit")
+    sources["unit"] = np.maximum(sources["source_size"] / sources["docs"], 1e-9).astype(float)
+    sources["target"] = share_targets(
+        sources["source_size"], np.resize(np.asarray(weights, float), len(sources)), total_share * sources["source_size"].sum()
+    )
+    names = [name if isinstance(name, str) else None for name in sources["source"]]
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(names)), "_s long, _source string"))
     same = F.col("source").eqNullSafe(F.col("_source"))
-    rows = sized.join(numbered, same).drop("_source").withColumn("_chance", chance)
-    rows = materialize(rows, "sources")
-    counted = materialize(counted.join(numbered, same).select("_s", "size", "n"), "size-counts")
+    counted = materialize(counted.join(numbers, same).select("_s", "size", "n"), "size-counts")
 
-    target = sources["target"].to_numpy()
+    target, upper = sources["target"].to_numpy(), sources["largest"].to_numpy().astype(float)
     tilt, taken = np.zeros(len(sources)), np.zeros(len(sources))
     room = sources["source_size"].to_numpy().astype(float)
-    upper = sources["largest"].to_numpy().astype(float)
-    parts = []
-    for level in range(ROUNDING_LEVELS):
+    plan = []
+    for level in range(ROUNDING_LEVELS if len(sources) else 0):
         bounds = spark.createDataFrame(pd.DataFrame({"_s": sources["_s"], "_upper": upper}))
         below = counted.join(F.broadcast(bounds), "_s").where("size <= _upper").drop("_upper")
-        tilt = _solve_tilts(below, sources, target - taken, room, tilt)
-        lower = np.floor(upper / 3) if level < ROUNDING_LEVELS - 1 else np.full(len(upper), -1.0)
-        plan = spark.createDataFrame(
-            pd.DataFrame({"_s": sources["_s"], "tilt": tilt, "_upper": upper, "_lower": lower})
-        )
-        rate = _rate(F.col("tilt"), F.col("size") / F.col("unit"))
-        part = (
-            rows.join(F.broadcast(plan), "_s").where("size <= _upper and size > _lower")
-            .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(F.floor(rate + F.col("_chance"))).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", "_s")
-        )
-        got = part.groupBy("_s").agg(F.sum(F.col("copies") * F.col("size")), F.sum("size")).collect()
-        for at, words, size in got:
-            taken[at] += words
-            room[at] -= size
-        parts.append(part.drop("_s"))
+        last = level == ROUNDING_LEVELS - 1
+        tilt = _solve_tilts(below, sources, target - taken, room, tilt, TOLERANCE if last else 10 * TOLERANCE)
+        lower = np.full(len(upper), -1.0) if last else np.floor(upper / 3)
+        rows = list(zip(
+            names, sources["source_size"].tolist(), target.tolist(), sources["unit"].tolist(),
+            lower.tolist(), upper.tolist(), tilt.tolist(),
+        ))
+        plan += rows
+        got = apply_mix(sized, spark.createDataFrame(rows, PLAN)).groupBy("source").agg(
+            F.sum(F.col("copies") * F.col("size")), F.sum("size")).collect()
+        at = {name: i for i, name in enumerate(names)}
+        for name, words, size in got:
+            taken[at[name]] += words
+            room[at[name]] -= size
         upper = lower
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return spark.createDataFrame(plan, PLAN)
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, source, and size or text) with the columns size, source_size, target
+    and copies (0, 1 or 2) by a plan of ``fit_mix``.
+
+    Documents without words get no copy.  The copies depend only on doc_id, size and source,
+    so runs agree and repeated rows fare alike."""
+    if "size" not in docs.columns:
+        docs = docs.withColumn("size", word_count())
+    chance = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(11)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rate = _rate(F.col("_tilt"), F.col("size") / F.col("_unit"))
+    fits = _source_key().eqNullSafe(F.col("_source")) & (F.col("size") > F.col("_lower")) & (F.col("size") <= F.col("_upper"))
+    return (
+        docs.join(F.broadcast(plan), fits)
+        .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(F.floor(rate + chance)).cast("int"))
+        .drop("_source", "_unit", "_lower", "_upper", "_tilt")
+    )
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_sources(docs).select(
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    return apply_mix(sized, fit_mix(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

@@ -101,17 +101,18 @@ def band_keys(texts: list[str], weights: np.ndarray) -> list[list[int]]:
     scale, shift, height, odd = _sampling_tables()
     starts = np.flatnonzero(np.diff(text, prepend=-1))
     sizes = np.diff(np.append(starts, len(text)))
+    owner = np.repeat(np.arange(len(starts)), sizes)
     log_weight = np.log(weight).astype(np.float32)
     samples = np.empty((BANDS * ROWS, len(starts)), np.uint64)
     for k, factor in enumerate(odd):
-        own = mix(shingles * factor)
+        own = shingles * factor
         row = own >> np.uint64(64 - TABLE_BITS)
         r, b = scale[row], shift[row]
         level = height[row] - r * (np.floor(log_weight / r + b) - b + 1)
         low = np.minimum.reduceat(level, starts)
         # Among shingles at the lowest level the smallest hash wins, alike in every text.
-        tied = np.where(level == np.repeat(low, sizes), own, np.uint64(2**64 - 1))
-        samples[k] = np.minimum.reduceat(tied, starts) ^ low.view(np.uint32)
+        tied = np.flatnonzero(level == low[owner])
+        samples[k] = np.minimum.reduceat(own[tied], np.searchsorted(tied, starts)) ^ low.view(np.uint32)
     bands = mix(samples.reshape(BANDS, ROWS, -1))
     keys = np.zeros((BANDS, len(starts)), np.uint64)
     for row in range(ROWS):
@@ -158,10 +159,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, class_id, class_size.
+    """One row per row of ``docs`` (doc_id, text): doc_id, class_id, class_size, kept, and
+    text_key, which names the text (see ``text_key``).
 
     Documents of a class are linked by pairs whose shingles are at least ``threshold``
-    similar; ``class_id`` is the smallest doc_id in it.  Equal texts are always in one
+    similar; ``class_id`` is the smallest doc_id in it, whose row is
+    the one kept (repeated rows alike).  Equal texts are always in one
     class, as are null and blank texts.  Upper and lower case and the kind of white space
     make no difference.  A text of fewer than five words is compared as a whole.
 
@@ -222,10 +225,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .select("key", "_first", F.coalesce("component", "key").alias("component")),
         "key",
     )
-    named = members.groupBy("component").agg(F.min("_first").alias("class_id"), F.count("*").alias("class_size"))
-    return members.join(named, "component").select("doc_id", "class_id", "class_size")
+    first = F.min(F.struct(F.col("_first").isNull(), "_first", "key"))
+    named = members.groupBy("component").agg(first.alias("_lead"), F.count("*").alias("class_size"))
+    lead = F.col("doc_id").eqNullSafe(F.col("_lead._first")) & (F.col("key") == F.col("_lead.key"))
+    return members.join(named, "component").select(
+        "doc_id", F.col("_lead._first").alias("class_id"), "class_size", lead.alias("kept"), F.col("key").alias("text_key")
+    )
 
 
 def run_near_duplicates(spark, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_key")
