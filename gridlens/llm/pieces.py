@@ -1,76 +1,167 @@
-"""SentencePiece encoding and decoding as a relational lattice.
+"""SentencePiece encoding and decoding of whole texts.
 
-Each distinct word of the corpus is cut into all substrings that could be pieces, which an
-equi-join matches with the piece table.  The matches of a word are the edges of its lattice;
-a fold with Spark's higher-order functions walks it to the word's pieces.  Models of the
+A text is cut before each run of spaces into words, which pieces never cross.  The
+substrings of a word that are in the piece table are the edges of its lattice.  Models of the
 byte-pair kind don't want the path with the best sum of scores but the one left by merging
-the best neighbours first, so that is what the fold does.
+the best neighbours first, so that is how the lattice is walked.  Each task keeps the words it
+has met, as most words of a text are common ones.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # the model's visible form of a space
+ORDINARY, BYTE = 1, 6  # kinds of pieces in a model file
+SHORT = 64  # longer words are merged by way of a heap
+NO_PIECE = (np.inf, None)
+KNOWN_WORDS = 300_000  # words a task keeps before it starts afresh
 
 
-def read_pieces(path: str) -> list[tuple[str, int, float]]:
-    """(piece, id, score) of the ordinary and byte pieces of a model file."""
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as file:
-        model.ParseFromString(file.read())
-    return [(p.piece, i, p.score) for i, p in enumerate(model.pieces) if p.type in (1, 6)]
-
-
-def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
-    """(doc_id, ids) of ``docs`` (doc_id, text), whose doc_id must be unique."""
-    spark = docs.sparkSession
-    table = F.broadcast(spark.createDataFrame(pieces, "piece string, id int, score double"))
-    longest = max(len(p) for p, _, _ in pieces if not p.startswith("<0x"))
-    first_byte = next(i for p, i, _ in pieces if p == "<0x00>")
-    shown = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    tokens = docs.where("text != ''").select("doc_id", F.posexplode(F.split(shown, f"(?<!{SPACE})(?={SPACE})")).alias("at", "word"))
-    words = tokens.select("word").distinct()
-    edges = (
-        words.select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
-        .select("word", "start", F.explode(F.expr(f"sequence(1, least({longest}, length(word) - start))")).alias("n"))
-        .withColumn("piece", F.expr("substring(word, start + 1, n)"))
-        .join(table, "piece")
-    )
-    lattice = edges.groupBy("word").agg(F.map_from_entries(F.collect_list(F.expr(
-        "struct(start * 1000000L + start + n, struct(score, id))"))).alias("edges"))
-    merged = words.join(lattice, "word", "left").withColumn("cuts", F.expr("""
-        aggregate(sequence(1, length(word)), sequence(0, length(word)), (cuts, step) ->
-          if(size(cuts) < 3, cuts, aggregate(array(
-            array_max(transform(slice(cuts, 2, size(cuts) - 2), (c, i) ->
-              struct(edges[cuts[i] * 1000000L + cuts[i + 2]].score as score, -c as at)))), cuts,
-            (all, best) -> if(best.score is null, all, filter(all, c -> c != -best.at)))))"""))
-    encoded = merged.select("word", F.expr(f"""
-        flatten(transform(slice(cuts, 1, size(cuts) - 1), (c, i) ->
-          if(edges[c * 1000000L + cuts[i + 1]] is not null, array(edges[c * 1000000L + cuts[i + 1]].id),
-            transform(sequence(1, octet_length(substring(word, c + 1, 1))), b ->
-              cast(conv(hex(substring(encode(substring(word, c + 1, 1), 'UTF-8'), b, 1)), 16, 10) as int) + {first_byte}))))
-        """).alias("ids"))
-    return (
-        tokens.join(encoded, "word").groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
-        .select("doc_id", F.flatten(F.col("parts.ids")).alias("ids"))
-    )
-
-
-def run_encode_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """The piece ids of every document."""
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return docs.select("doc_id").join(encode_texts(docs, read_pieces(path)), "doc_id", "left")
+class PieceModel:
+    """The pieces of a byte-pair model file that has byte pieces for unknown characters."""
+
+    def __init__(self, path: str):
+        model = sentencepiece_model_pb2.ModelProto()
+        with open(path, "rb") as file:
+            model.ParseFromString(file.read())
+        self.ranks = {p.piece: (-p.score, i) for i, p in enumerate(model.pieces) if p.type == ORDINARY}
+        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
+        self.plain = [p.piece.replace(SPACE, " ").encode() if p.type == ORDINARY else b"" for p in model.pieces]
+        for byte, i in self.bytes.items():
+            self.plain[i] = bytes([byte])
+        # Characters that stand side by side in some piece; between others no piece reaches.
+        self.joined = {p[i : i + 2] for p in self.ranks for i in range(len(p) - 1)}
+        self.words: dict[str, list[int]] = {}
+        self.parts: dict[str, list[int]] = {}
+
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of a word, put together from parts that no piece reaches across."""
+        ids, start, joined, parts = [], 0, self.joined, self.parts
+        for i in range(1, len(word) + 1):
+            if word[i - 1 : i + 1] not in joined:
+                part = word[start:i]
+                found = parts.get(part)
+                if found is None:
+                    if len(parts) >= KNOWN_WORDS:
+                        parts.clear()
+                    found = parts[part] = self.merge(part)
+                ids += found
+                start = i
+        return ids
+
+    def merge(self, word: str) -> list[int]:
+        """Merges neighbouring parts of a word, best score first, then from the left, as
+        long as a piece spells both together."""
+        ranks, size = self.ranks, len(word)
+        if word in ranks and size == 1:
+            return [ranks[word][1]]
+        if size <= SHORT:
+            cuts = list(range(size + 1))
+            cost = lambda i: ranks.get(word[cuts[i] : cuts[i + 2]], NO_PIECE)[0]
+            costs = [ranks.get(word[i : i + 2], NO_PIECE)[0] for i in range(size - 1)]
+            while costs and (best := min(costs)) < np.inf:
+                i = costs.index(best)
+                del cuts[i + 1], costs[i]
+                if i:
+                    costs[i - 1] = cost(i - 1)
+                if i < len(costs):
+                    costs[i] = cost(i)
+            return self._ids(word, cuts)
+        end = list(range(1, size + 1)) + [0]  # where the part that starts here ends; 0: none does
+        before = list(range(-1, size))
+        edges = [(ranks[pair][0], i, i + 1, i + 2) for i in range(size - 1) if (pair := word[i : i + 2]) in ranks]
+        heapq.heapify(edges)
+        while edges:
+            _, left, middle, right = heapq.heappop(edges)
+            if end[left] != middle or end[middle] != right:
+                continue
+            end[left], end[middle] = right, 0
+            before[right] = left
+            if right < size and (edge := ranks.get(word[left : end[right]])):
+                heapq.heappush(edges, (edge[0], left, right, end[right]))
+            if left and (edge := ranks.get(word[before[left] : right])):
+                heapq.heappush(edges, (edge[0], before[left], left, right))
+        return self._ids(word, [0, *(e for e in end if e)])
+
+    def _ids(self, word: str, cuts: Sequence[int]) -> list[int]:
+        """The ids of the parts between cuts; a character without piece becomes its bytes."""
+        ids = []
+        for start, end in zip(cuts, cuts[1:]):
+            piece = self.ranks.get(word[start:end])
+            ids += [piece[1]] if piece else [self.bytes[b] for b in word[start:end].encode("utf-8", "replace")]
+        return ids
+
+    def encode(self, text: str) -> list[int]:
+        ids: list[int] = []
+        if not text:
+            return ids
+        words, known = text.split(" "), self.words
+        if "" in words or SPACE in text:
+            shown = SPACE + text.replace(" ", SPACE)
+            words = [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", shown)]
+        for word in words:
+            found = known.get(word)
+            if found is None:
+                if len(known) >= KNOWN_WORDS:
+                    known.clear()
+                found = known[word] = self.encode_word(SPACE + word)
+            ids += found
+        return ids
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text of some ids, without the space put before the first word."""
+        return b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+def _model_path(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Adds ``ids`` to ``docs`` (text): the piece ids of each text."""
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    numbered = docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
-    found = encode_texts(numbered.dropDuplicates(["doc_id"]), read_pieces(path)).withColumnRenamed("doc_id", "_id")
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("_id"), "left").drop("_id")
+    """Adds to ``docs`` (text) the piece ``ids`` of each text and whether they decode to
+    exactly this text (``restored``).
+
+    ``model`` is a model file, by default the one in the folder TOKENIZER_DIR.  Null counts
+    as an empty text, which has no ids.  Only a text that itself holds the model's sign for a
+    space isn't restored.  Columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(_model_path(model)))
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = shared.value
+        for batch in batches:
+            texts = [t if isinstance(t, str) else "" for t in batch]
+            ids = [pieces.encode(t) for t in texts]
+            restored = [pieces.decode(i) == t for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "restored": restored})
+
+    kept = docs.drop("ids", "restored")
+    return kept.withColumn("_pieces", encode("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_pieces.*")
+
+
+def decode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Adds to ``docs`` (ids) the ``text`` that the ids stand for; null for null."""
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(_model_path(model)))
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda ids: None if ids is None else shared.value.decode(ids))
+
+    return docs.withColumn("text", decode("ids"))
+
+
+def run_encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return encode_documents(docs).drop("text")
