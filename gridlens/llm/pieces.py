@@ -23,7 +23,7 @@ SPACE = "▁"  # the model's visible form of a space
 ORDINARY, BYTE = 1, 6  # kinds of pieces in a model file
 SHORT = 64  # longer words are merged by way of a heap
 NO_PIECE = (np.inf, None)
-KNOWN_WORDS = 300_000  # words a task keeps before it starts afresh
+KNOWN_WORDS = 100_000  # words a task keeps; the first ones it meets are the common ones
 
 
 class PieceModel:
@@ -51,9 +51,9 @@ class PieceModel:
                 part = word[start:i]
                 found = parts.get(part)
                 if found is None:
-                    if len(parts) >= KNOWN_WORDS:
-                        parts.clear()
-                    found = parts[part] = self.merge(part)
+                    found = self.merge(part)
+                    if len(parts) < KNOWN_WORDS:
+                        parts[part] = found
                 ids += found
                 start = i
         return ids
@@ -111,9 +111,9 @@ class PieceModel:
         for word in words:
             found = known.get(word)
             if found is None:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                found = known[word] = self.encode_word(SPACE + word)
+                found = self.encode_word(SPACE + word)
+                if len(known) < KNOWN_WORDS:
+                    known[word] = found
             ids += found
         return ids
 
@@ -141,9 +141,12 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
         pieces = shared.value
         for batch in batches:
             texts = [t if isinstance(t, str) else "" for t in batch]
-            ids = [pieces.encode(t) for t in texts]
-            restored = [pieces.decode(i) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "restored": restored})
+            ids, restored = [], []
+            for text in texts:
+                found = pieces.encode(text)
+                restored.append(pieces.decode(found) == text)
+                ids.append(np.array(found, np.int32))
+            yield pd.DataFrame({"ids": ids, "restored": restored})
 
     kept = docs.drop("ids", "restored")
     return kept.withColumn("_pieces", encode("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_pieces.*")
