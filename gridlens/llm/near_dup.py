@@ -24,6 +24,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 10, 3  # a pair at the threshold shares a bucket with probability 0.999
 FREQUENCY_BITS = 18
 TABLE_BITS = 12
+SMALL_BUCKET = 50  # texts of a bucket that are all compared with each other if need be
 
 
 def _lower(values: pd.Series) -> list[str]:
@@ -92,9 +93,10 @@ def _sampling_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return scale, shift, height, odd
 
 
-def band_keys(texts: list[str], weights: np.ndarray) -> list[list[int]]:
-    """The bucket keys of each lower-cased text; a text without words has none."""
-    out: list[list[int]] = [[] for _ in texts]
+def signatures(texts: list[str], weights: np.ndarray) -> list[tuple[list[int], int, float]]:
+    """The bucket keys of each lower-cased text, its number of distinct shingles and their
+    total weight; a text without words has no keys."""
+    out: list[tuple[list[int], int, float]] = [([], 0, 0.0) for _ in texts]
     text, shingles, weight = _weighted_sets(texts, weights)
     if not len(text):
         return out
@@ -117,8 +119,9 @@ def band_keys(texts: list[str], weights: np.ndarray) -> list[list[int]]:
     keys = np.zeros((BANDS, len(starts)), np.uint64)
     for row in range(ROWS):
         keys = mix(keys + bands[:, row] + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
-    for at, own in zip(text[starts], keys.view(np.int64).T.tolist()):
-        out[at] = own
+    totals = np.add.reduceat(weight, starts, dtype=np.float64)
+    for at, own, size, total in zip(text[starts], keys.view(np.int64).T.tolist(), sizes.tolist(), totals.tolist()):
+        out[at] = (own, size, total)
     return out
 
 
@@ -140,24 +143,32 @@ def similarities(left: list[str], right: list[str], weights: np.ndarray) -> np.n
     return np.maximum(least / np.maximum(every - least, 1e-9), common / np.maximum(distinct - common, 1))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
-    """The pairs (u, v) of text keys whose texts are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """The pairs (u, v) of text keys with the similarity of their texts."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left, right = _lower(batch["left"]), _lower(batch["right"])
-            keep = np.zeros(len(batch), bool)
+            left, right = _lower(batch.pop("left")), _lower(batch.pop("right"))
+            batch["similarity"] = 0.0
             for part in chunks([a + b for a, b in zip(left, right)]):
-                keep[part] = similarities(left[part], right[part], weights.value) >= threshold
-            yield batch.loc[keep, ["u", "v"]]
+                batch.iloc[part, 2] = similarities(left[part], right[part], weights.value)
+            yield batch
 
-    return (
-        pairs.join(texts.select(F.col("key").alias("v"), F.col("text").alias("right")), "v")
+    return materialize(
+        pairs.select("u", "v").distinct()
+        .join(texts.select(F.col("key").alias("v"), F.col("text").alias("right")), "v")
         .join(texts.select(F.col("key").alias("u"), F.col("text").alias("left")), "u")
-        .mapInPandas(compare, "u binary, v binary")
+        .select("u", "v", "left", "right").mapInPandas(compare, "u binary, v binary, similarity double"),
+        "compared",
     )
 
 
+def _sizes_fit(threshold: float, a: str, b: str) -> Column:
+    """False where two texts differ so much in size that they can't be similar enough."""
+    near = lambda c: F.least(f"{a}.{c}", f"{b}.{c}") >= threshold * 0.9999 * F.greatest(f"{a}.{c}", f"{b}.{c}")
+    return near("shingles") | near("weight")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, class_size, kept, and
     text_key, which names the text (see ``text_key``).
@@ -168,10 +179,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     class, as are null and blank texts.  Upper and lower case and the kind of white space
     make no difference.  A text of fewer than five words is compared as a whole.
 
-    Equal texts count once.  Each text is first compared with the smallest text of every
-    bucket it falls into.  Only texts of a bucket that are in different classes after that
-    are compared with each other, so a large group of copies costs a few comparisons a
-    text and no link between texts that share a bucket is lost.
+    Equal texts count once.  Each text is compared with one text of every bucket it falls
+    into and, where that one isn't similar enough, with the one that has turned out most
+    similar to others: of a large group of near copies, the one closest to their origin.
+    Texts of a bucket that are in different classes after that are compared with each other,
+    up to ``SMALL_BUCKET`` of them; a copy of a copy shares such a small bucket with it.  So
+    the number of comparisons is in proportion to the number of texts.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -180,42 +193,58 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = _lower(batch.pop("text"))
-            batch["bands"] = [keys for part in chunks(texts) for keys in band_keys(texts[part], weights.value)]
-            yield batch
+            signed = [row for part in chunks(texts) for row in signatures(texts[part], weights.value)]
+            yield batch.assign(bands=[r[0] for r in signed], shingles=[r[1] for r in signed], weight=[r[2] for r in signed])
 
     signed = materialize(
         docs.select("doc_id", text_key().alias("key"), "text")
-        .mapInPandas(sign, "doc_id long, key binary, bands array<long>"),
+        .mapInPandas(sign, "doc_id long, key binary, bands array<long>, shingles long, weight double"),
         "signatures",
     )
-    nodes = signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    buckets = nodes.select("key", "doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1")
-    buckets = materialize(buckets.join(shared.drop("n"), "band"), "buckets")
+    nodes = signed.groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("bands", "shingles", "weight")]
+    )
+    buckets = nodes.select(F.explode("bands").alias("band"), F.struct("key", "doc_id", "shingles", "weight").alias("x"))
+    shared = buckets.groupBy("band").agg(F.min("x").alias("head"), F.count("*").alias("n")).where("n > 1")
+    buckets = materialize(buckets.join(shared, "band"), "buckets")
 
-    wanted = buckets.select("key", "doc_id").distinct()
+    wanted = buckets.select("x.key", "x.doc_id").distinct()
     texts = materialize(
         docs.select("doc_id", text_key().alias("key"), "text").alias("d")
         .join(wanted.alias("w"), F.expr("d.key = w.key and d.doc_id <=> w.doc_id"), "left_semi")
         .dropDuplicates(["key"]),
         "texts",
     )
-    stars = buckets.where("key != head").select(F.col("head").alias("u"), F.col("key").alias("v")).distinct()
-    links = materialize(_verified(stars, texts, weights, threshold), "verified")
+    pair = lambda u, v: (F.col(f"{u}.key").alias("u"), F.col(f"{v}.key").alias("v"))
+    others = buckets.where(F.col("x.key") != F.col("head.key"))
+    stars = _compared(others.where(_sizes_fit(threshold, "head", "x")).select(*pair("head", "x")), texts, weights)
+    links = stars.where(F.col("similarity") >= threshold).select("u", "v")
+
+    # The text of each bucket that was most similar to those it has been compared with.
+    ends = stars.select(F.col("u").alias("key"), "similarity").unionByName(stars.select(F.col("v").alias("key"), "similarity"))
+    central = ends.groupBy("key").agg(F.avg("similarity").alias("_near"))
+    best = (
+        buckets.where("n > 2").withColumn("key", F.col("x.key")).join(central, "key")
+        .groupBy("band").agg(F.max_by("x", F.struct("_near", "key")).alias("best"))
+    )
+    failed = others.where("n > 2").select("band", "x", *pair("head", "x")).join(links, ["u", "v"], "left_anti")
+    second = failed.join(best, "band").where((F.col("x.key") != F.col("best.key")) & _sizes_fit(threshold, "best", "x"))
+    links = links.unionByName(
+        _compared(second.select(*pair("best", "x")), texts, weights).where(F.col("similarity") >= threshold).select("u", "v")
+    )
     classes = connected_components(links)
 
-    placed = buckets.join(classes.withColumnRenamed("node", "key"), "key", "left").select(
-        "band", "head", "key", F.coalesce("component", "key").alias("component")
-    )
-    heads = placed.where("key = head").select("band", F.col("component").alias("main"))
-    placed = materialize(placed.join(heads, "band"), "placed")
-    apart = placed.where("component != main").select("band", F.col("key").alias("v"), F.col("component").alias("_c"))
-    rest = (
-        placed.where("key != head").join(apart, "band")
-        .where("component != _c and (component = main or key < v)")
-        .select(F.col("key").alias("u"), "v").distinct()
+    placed = materialize(
+        buckets.where(F.col("n").between(3, SMALL_BUCKET)).withColumn("key", F.col("x.key"))
+        .join(classes.withColumnRenamed("node", "key"), "key", "left")
+        .select("band", "x", F.coalesce("component", "key").alias("component")),
+        "placed",
     )
-    more = materialize(_verified(rest, texts, weights, threshold), "verified")
+    rest = placed.alias("a").join(placed.alias("b"), "band").where(
+        (F.col("a.x.key") < F.col("b.x.key")) & (F.col("a.component") != F.col("b.component"))
+        & _sizes_fit(threshold, "a.x", "b.x")
+    ).select(*pair("a.x", "b.x")).distinct().join(stars, ["u", "v"], "left_anti")
+    more = _compared(rest, texts, weights).where(F.col("similarity") >= threshold).select("u", "v")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
