@@ -205,7 +205,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
             yield pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_spans"])
 
     kept = docs.drop("lang_pred", "lang_score", "lang_spans")
-    labelled = kept.withColumn("_label", label("text"))
+    labelled = kept.withColumn("_label", label.asNondeterministic()("text"))
     return labelled.select(*[F.col(f"`{c}`") for c in kept.columns], "_label.*")
 
 

@@ -16,14 +16,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from gridlens.llm.text_arrays import chunks
+
 SPACE = "▁"  # the model's visible form of a space
 ORDINARY, BYTE = 1, 6  # kinds of pieces in a model file
 SHORT = 64  # longer words are merged by way of a heap
 NO_PIECE = (np.inf, None)
-KNOWN_WORDS = 100_000  # words a task keeps; the first ones it meets are the common ones
+KNOWN_WORDS, KNOWN_PARTS = 100_000, 250_000  # what a task keeps; the first it meets are the common ones
 
 
 class PieceModel:
@@ -52,7 +54,7 @@ class PieceModel:
                 found = parts.get(part)
                 if found is None:
                     found = self.merge(part)
-                    if len(parts) < KNOWN_WORDS:
+                    if len(parts) < KNOWN_PARTS:
                         parts[part] = found
                 ids += found
                 start = i
@@ -136,20 +138,22 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(_model_path(model)))
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = docs.drop("ids", "restored")
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = shared.value
         for batch in batches:
-            texts = [t if isinstance(t, str) else "" for t in batch]
-            ids, restored = [], []
-            for text in texts:
-                found = pieces.encode(text)
-                restored.append(pieces.decode(found) == text)
-                ids.append(np.array(found, np.int32))
-            yield pd.DataFrame({"ids": ids, "restored": restored})
-
-    kept = docs.drop("ids", "restored")
-    return kept.withColumn("_pieces", encode("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_pieces.*")
+            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
+            for part in chunks(texts):
+                ids, restored = [], []
+                for text in texts[part]:
+                    found = pieces.encode(text)
+                    restored.append(pieces.decode(found) == text)
+                    ids.append(np.array(found, np.int32))
+                yield batch.iloc[part].assign(ids=ids, restored=restored)
+
+    schema = T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
+    return kept.mapInPandas(encode, schema)
 
 
 def decode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:

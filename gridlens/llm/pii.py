@@ -78,7 +78,8 @@ def _shape(word: str) -> str:
 
 def _features(words: Sequence[str]) -> list[tuple[str, ...]]:
     """The features of each word of a sequence: its shape, those beside it, how many digits
-    it has, and whether they make a valid card number or address."""
+    it has, whether an ``@`` stands inside, and whether the digits make a valid card number
+    or address."""
     shapes = ["^", *map(_shape, words), "$"]
     out = []
     for i, word in enumerate(words):
@@ -88,7 +89,7 @@ def _features(words: Sequence[str]) -> list[tuple[str, ...]]:
         address = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)
         out.append((
             f"shape {shapes[i + 1]}", f"before {shapes[i]}", f"after {shapes[i + 2]}",
-            f"digits {min(len(digits), 20)}", f"valid {valid} {address}",
+            f"digits {min(len(digits), 20)}", f"at {word.find('@') > 0}", f"valid {valid} {address}",
         ))
     return out
 
@@ -282,7 +283,7 @@ def find_personal_data(docs: DataFrame, field: ShapeField) -> DataFrame:
             yield pd.DataFrame(rows, columns=[*counts, "base", "spans"])
 
     kept = docs.drop(*counts, "base", "spans")
-    return kept.withColumn("_found", search("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.*")
+    return kept.withColumn("_found", search.asNondeterministic()("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.*")
 
 
 def run_find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

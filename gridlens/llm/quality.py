@@ -209,7 +209,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             yield pd.concat(rows, ignore_index=True)
 
     kept = docs.drop("rule_quality", "quality")
-    return kept.withColumn("_score", score("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_score.*")
+    return kept.withColumn("_score", score.asNondeterministic()("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_score.*")
 
 
 def run_score_quality(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -185,8 +185,9 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], default:
             at = np.minimum(at, own)
         return pd.DataFrame({"at": np.where(at > len(flat), -1, at), "verdict": verdict})
 
+    # Declared nondeterministic, so that Spark doesn't copy the call into later filters.
     flat_hashes = F.flatten(F.transform("_keys", key_hashes))
-    judged = split.withColumn("_first", first_rule(flat_hashes))
+    judged = split.withColumn("_first", first_rule.asNondeterministic()(flat_hashes))
     kept = [F.col(f"`{c}`") for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     return judged.select(
         *kept, "host", "path",

@@ -19,6 +19,7 @@ from gridlens.session import materialize
 
 PIVOTS = 256
 BLOCK = 4096  # vectors in a block of the index; queries are taken in blocks of as many
+LEAST_RERANKED = 20  # vectors of a block compared exactly per neighbour wanted, at least
 RERANKED = 0.03  # share of a block compared exactly, after ranking by footrule
 
 
@@ -51,7 +52,7 @@ def _nearest(ids, vectors, files, query_id, query, places, k: int, share: float)
     for file, place in zip(files, places):
         footrule += np.abs(file - place)
     footrule[ids == query_id] = np.iinfo(np.int32).max
-    wanted = min(len(ids), max(10 * k, int(share * len(ids))))
+    wanted = min(len(ids), max(LEAST_RERANKED * k, int(share * len(ids))))
     # Equal sums go to the smaller id, so of many equal vectors the right ones are compared.
     close = np.argpartition(footrule.astype(np.int64) * len(ids) + np.arange(len(ids)), wanted - 1)[:wanted]
     close = close[ids[close] != query_id]
@@ -72,7 +73,8 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     index = materialize(usable_vectors(vectors), "vectors")
-    chosen = index.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+    # Ordered by a hash of the vector, so that a vector many rows share is one pivot at most.
+    chosen = index.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots).collect()
     schema = "query_id long, rank int, vec_id long, score double"
     if not chosen:
         return spark.createDataFrame([], schema)
