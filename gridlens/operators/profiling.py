@@ -74,6 +74,8 @@ def pairwise_correlations(
         r = F.try_divide(
             F.col(f"_sxy_{i}_{j}"), F.sqrt(F.col(f"_sxx_{i}_{j}") * F.col(f"_syy_{i}_{j}"))
         )
+        # Rounding can carry r past 1 by a last digit.
+        r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
         r = F.when((F.col(f"_sxx_{i}_{j}") > 0) & (F.col(f"_syy_{i}_{j}") > 0), r)
         cells.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("r")))
         if i != j:
@@ -122,6 +124,10 @@ def classify_columns(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFr
     return g.select(*keys, F.inline(F.array(*cells)))
 
 
+# Values of a group from which on percentiles are sketched in the approximate summary.
+SKETCH_FROM = 2000
+
+
 def _long_values(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
     return prepared.select(*keys, F.inline(F.array(*cells)))
@@ -139,6 +145,16 @@ def _summary(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str], appr
         F.max("value").alias("max"),
     )
     quant = (approx_quantiles if approximate else exact_quantiles)(long, gk, "value", SUMMARY_PROBS)
+    if approximate:
+        # A sketch returns one of the values, which for few values can lie far from the
+        # interpolated quantile in rank; those groups are small enough to sort.
+        few = moments.where(F.col("n") <= SKETCH_FROM).select(*gk)
+        exact = long.join(few, gk).groupBy(*gk).agg(
+            *[F.percentile("value", F.lit(p)).alias(f"_exact_{i}") for i, p in enumerate(SUMMARY_PROBS)]
+        )
+        quant = quant.join(exact, gk, "left")
+        for i, p in enumerate(SUMMARY_PROBS):
+            quant = quant.withColumn(quantile_column_name(p), F.coalesce(f"_exact_{i}", quantile_column_name(p)))
     out = moments.join(quant.drop("key_n"), gk, "left")
     names = ["p05", "p25", "p50", "p75", "p95"]
     return out.select(

@@ -1,9 +1,8 @@
 """Forecasting jobs over the daily series of every meter.
 
-The boosted-tree model's library default is 2000 rounds at rate 0.03; one MLlib round
-costs a fraction of a second, so the packaged jobs take ``boosting_rounds`` as an
-argument and default to ``JOB_BOOSTING_ROUNDS`` to keep a whole report to minutes.  Pass
-``boosting_rounds=models.BOOSTING_ROUNDS`` for the full schedule.
+The jobs forecast with the kernel regression, which fits all meters side by side in one
+pass.  Pass ``model="boosted_trees"`` for the boosted trees; their 2000 rounds follow one
+another, so a fit takes many minutes whatever the number of machines.
 """
 
 from __future__ import annotations
@@ -13,16 +12,12 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features as feat
 from gridlens.operators import forecast as fc
-from gridlens.operators.models import fit_boosted_trees, fit_kernel_regression, score_features
+from gridlens.operators.models import fit_model, score_features
 from gridlens.operators.rollups import daily_rollup
 from gridlens.plans.common import load_prepared
 from gridlens.session import work_path
 
-JOB_BOOSTING_ROUNDS = 30
-
-
-def _model_params(model: str, boosting_rounds: int) -> dict:
-    return {"max_iter": boosting_rounds} if model == "boosted_trees" else {}
+DEFAULT_MODEL = "kernel_regression"
 
 
 def load_series(spark: SparkSession, data_dir: str, target: str = "kwh") -> DataFrame:
@@ -62,57 +57,56 @@ def run_standardization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.standardization_stats(_train_features(load_series(spark, data_dir)))
 
 
-def _fit_in_sample(spark: SparkSession, data_dir: str, model: str, boosting_rounds: int) -> DataFrame:
+def _fit_in_sample(spark: SparkSession, data_dir: str, model: str, **params) -> DataFrame:
     train = _train_features(load_series(spark, data_dir)).checkpoint(eager=True)
-    if model == "boosted_trees":
-        m = fit_boosted_trees(train, max_iter=boosting_rounds)
-    else:
-        m = fit_kernel_regression(train)
+    m = fit_model(train, model, **params)
     m.save(work_path(spark, f"model-{model}"))
     return m.predict(train).select("meter_id", "ds", "y", "yhat")
 
 
-def run_fit_boosted_trees(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_fit_boosted_trees(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Boosted trees on the training days; in-sample predictions.  The model is saved."""
-    return _fit_in_sample(spark, data_dir, "boosted_trees", boosting_rounds)
+    return _fit_in_sample(spark, data_dir, "boosted_trees", **params)
 
 
 def run_fit_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel regression on the training days; in-sample predictions.  The model is saved."""
-    return _fit_in_sample(spark, data_dir, "kernel_regression", JOB_BOOSTING_ROUNDS)
+    return _fit_in_sample(spark, data_dir, "kernel_regression")
 
 
-def run_score_features(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_score_features(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """Scores every feature row (training and held-out days) with the model fitted on the
-    training days."""
+    training days.  A meter too short to hold days out is fitted on all its days."""
     series = load_series(spark, data_dir)
-    m = fit_boosted_trees(_train_features(series), max_iter=boosting_rounds)
-    return score_features(m, feat.forecast_features(series)).select("meter_id", "ds", "y", "yhat")
+    train, every = _train_features(series), feat.forecast_features(series)
+    short = every.join(train.select("meter_id").distinct(), "meter_id", "left_anti")
+    m = fit_model(train.unionByName(short), model, **params)
+    return score_features(m, every).select("meter_id", "ds", "y", "yhat")
 
 
-def run_recursive_forecast(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_recursive_forecast(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """Per meter: 14 recursive steps past its last day from a model fitted on the whole
     series."""
     series = load_series(spark, data_dir)
-    m = fit_boosted_trees(feat.forecast_features(series), max_iter=boosting_rounds)
+    m = fit_model(feat.forecast_features(series), model, **params)
     return fc.recursive_forecast(m, series, fc.DEFAULT_HORIZON)
 
 
 def run_walk_forward_forecast(
-    spark: SparkSession, data_dir: str, model: str = "boosted_trees", boosting_rounds: int = JOB_BOOSTING_ROUNDS
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
 ) -> DataFrame:
     """Per meter: the held-out last 14 days forecast from earlier days, with actuals."""
     return fc.walk_forward_forecast(
-        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **_model_params(model, boosting_rounds)
+        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **params
     )
 
 
 def run_future_forecast(
-    spark: SparkSession, data_dir: str, model: str = "boosted_trees", boosting_rounds: int = JOB_BOOSTING_ROUNDS
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
 ) -> DataFrame:
     """Per meter: refit on all days and forecast the next 14; written to a table."""
     out = fc.future_forecast(
-        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **_model_params(model, boosting_rounds)
+        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **params
     )
     path = work_path(spark, "future-forecast")
     out.write.mode("overwrite").parquet(path)
@@ -120,28 +114,27 @@ def run_future_forecast(
 
 
 def run_backtest_forecast(
-    spark: SparkSession, data_dir: str, model: str = "boosted_trees", boosting_rounds: int = JOB_BOOSTING_ROUNDS
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
 ) -> DataFrame:
     """Per meter: one-step backtest over the last 14 days."""
     return fc.backtest_forecast(
-        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **_model_params(model, boosting_rounds)
+        load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **params
     )
 
 
 def run_forecast_accuracy(
-    spark: SparkSession, data_dir: str, model: str = "boosted_trees", boosting_rounds: int = JOB_BOOSTING_ROUNDS
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
 ) -> DataFrame:
     """Per meter: accuracy of the walk-forward forecast."""
-    ev = run_walk_forward_forecast(spark, data_dir, model, boosting_rounds)
+    ev = run_walk_forward_forecast(spark, data_dir, model, **params)
     return fc.forecast_accuracy(ev)
 
 
 def run_forecast_timeline(
-    spark: SparkSession, data_dir: str, model: str = "boosted_trees", boosting_rounds: int = JOB_BOOSTING_ROUNDS
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
 ) -> DataFrame:
     """Per meter: history, held-out forecasts and future forecasts in one table."""
     series = load_series(spark, data_dir)
-    params = _model_params(model, boosting_rounds)
     ev = fc.walk_forward_forecast(series, fc.DEFAULT_HORIZON, model, **params)
     fut = fc.future_forecast(series, fc.DEFAULT_HORIZON, model, **params)
     return fc.forecast_timeline(series, ev, fut)
@@ -149,7 +142,7 @@ def run_forecast_timeline(
 
 def forecast_report(
     series: DataFrame,
-    model: str = "boosted_trees",
+    model: str = DEFAULT_MODEL,
     out_dir: str | None = None,
     **model_params,
 ) -> DataFrame:
@@ -190,7 +183,7 @@ def forecast_report(
 
 
 def backtest_report(
-    series: DataFrame, model: str = "boosted_trees", out_dir: str | None = None, **model_params
+    series: DataFrame, model: str = DEFAULT_MODEL, out_dir: str | None = None, **model_params
 ) -> DataFrame:
     """The backtest job per meter: back window min(14, max(7, min(90, floor(0.4 n)))), the
     one-step backtest and its accuracy.  With ``out_dir``, writes the backtest rows."""
@@ -216,23 +209,23 @@ def backtest_report(
     )
 
 
-def run_forecast_report(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_forecast_report(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """The whole energy forecasting job; outputs go under the session's checkpoint folder."""
     return forecast_report(
-        load_series(spark, data_dir, "kwh"), out_dir=work_path(spark, "forecast-kwh"), max_iter=boosting_rounds
+        load_series(spark, data_dir, "kwh"), model=model, out_dir=work_path(spark, "forecast-kwh"), **params
     )
 
 
-def run_co2_forecast_report(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_co2_forecast_report(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """The forecasting job on daily CO2."""
     return forecast_report(
-        load_series(spark, data_dir, "co2_t"), out_dir=work_path(spark, "forecast-co2"), max_iter=boosting_rounds
+        load_series(spark, data_dir, "co2_t"), model=model, out_dir=work_path(spark, "forecast-co2"), **params
     )
 
 
-def run_backtest_report(spark: SparkSession, data_dir: str, boosting_rounds: int = JOB_BOOSTING_ROUNDS) -> DataFrame:
+def run_backtest_report(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """The whole backtest job on daily energy."""
     return backtest_report(
-        load_series(spark, data_dir, "kwh"), out_dir=work_path(spark, "backtest-kwh"), max_iter=boosting_rounds
+        load_series(spark, data_dir, "kwh"), model=model, out_dir=work_path(spark, "backtest-kwh"), **params
     )
 

@@ -312,7 +312,6 @@ def apply_batches(
         old_prof = old_prof.join(meters_hit, "meter_id", "left_semi").checkpoint(eager=True)
     new_kpis = kpis_from_partials(meter_stats, prof).withColumn("bucket", bucket)
     _replace_meters(spark, store, "kpis", new_kpis, meters_hit, touched_buckets)
-    _replace_meters(spark, store, "profiles", prof.withColumn("bucket", bucket), meters_hit, touched_buckets)
 
     # Daily rows depend on whole-meter figures only through the PF scale and branch: only
     # touched days can change, plus every day of a meter whose PF choice flipped.
@@ -358,6 +357,10 @@ def apply_batches(
             rewrite = untouched.unionByName(rewrite)
         store._overwrite(rewrite.checkpoint(eager=True), "daily", ["ds"])
 
+    # The old PF choice is what tells which daily rows are stale, so it is replaced last: a
+    # run that stops earlier is repeated in full by the next one.
+    _replace_meters(spark, store, "profiles", prof.withColumn("bucket", bucket), meters_hit, touched_buckets)
+
     ids = batches.withColumn("applied_at", F.current_timestamp())
     ids.write.mode("append").parquet(store.path("applied"))
     return {"batches": int(span[2]), "partitions": len(parts), "days_rewritten": len(days)}

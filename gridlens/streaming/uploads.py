@@ -27,10 +27,11 @@ def ingest_upload_batch(batch: DataFrame, out_dir: str) -> None:
     batch = batch.checkpoint(eager=True)
     base = out_dir.rstrip("/")
     validation = upload_validation(batch).checkpoint(eager=True)
-    _write(validation, f"{base}/validation")
     _write(validation.filter(F.col("status") != "ok"), f"{base}/rejected")
     _write(ingest_csv_uploads(batch), f"{base}/rows")
     _write(quarantined_upload_lines(batch), f"{base}/quarantine")
+    # Last, as an upload listed here counts as landed.
+    _write(validation, f"{base}/validation")
 
 
 def start_upload_stream(
@@ -62,4 +63,6 @@ def run_stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "line_no", "meter_id", "ts", "kwh", "co2_t", "kvarh_lag", "kvarh_lead",
         "pf_lag", "pf_lead", "week_status", "load_type",
     ]
-    return spark.read.parquet(f"{root}/out/rows").select(*cols)
+    return spark.read.parquet(f"{root}/out/rows").select(
+        F.col("upload_id").cast("long").alias("upload_id"), *cols[1:]
+    )
