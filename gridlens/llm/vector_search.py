@@ -21,6 +21,7 @@ PIVOTS = 256
 BLOCK = 4096  # vectors in a block of the index; queries are taken in blocks of as many
 LEAST_RERANKED = 20  # vectors of a block compared exactly per neighbour wanted, at least
 RERANKED = 0.03  # share of a block compared exactly, after ranking by footrule
+MOST_TASKS = 10_000  # beyond as many blocks, tasks take several one after another
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -94,10 +95,13 @@ def nearest_neighbours(
         packed = rows.withColumn(name, F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(count)).cast("int"))
         return packed.groupBy(name).applyInPandas(pack, f"{name} int, {name}_ids binary, {name}_values binary"), count
 
-    stored, _ = blocks(index, "block")
-    asked, parts = blocks(usable_vectors(queries), "part")
-    # Every block meets every part of the queries: the one is copied for each of the other.
-    pairs = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(asked.hint("shuffle_hash"), "part")
+    stored, count = blocks(index, "block")
+    asked, _ = blocks(usable_vectors(queries), "part")
+    # Every block meets every part of the queries, which are few: they are copied to each
+    # block, and a set number of tasks keeps small indexes from ending up in a single one.
+    tasks = min(count, MOST_TASKS)
+    copies = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).repartition(tasks, "block")
+    pairs = copies.join(stored.repartition(tasks, "block").hint("shuffle_hash"), "block")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
