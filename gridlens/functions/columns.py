@@ -6,6 +6,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if not rows and how == "inner":
         return left.limit(0).withColumns({f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields})
     values = rows[0].asDict() if rows else {}
-    return left.withColumns(
-        {f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in right.schema.fields}
-    )
+
+    def literal(value):
+        # As text, since a datetime literal would pass through the local time zone.
+        return F.lit(str(value) if isinstance(value, datetime) else value)
+
+    return left.withColumns({f.name: literal(values.get(f.name)).cast(f.dataType) for f in right.schema.fields})

@@ -27,6 +27,8 @@ SATURATED_PF_MEAN = 0.98
 # Effective PF is clipped to this range.
 PF_FLOOR, PF_CEIL = 0.01, 0.999
 
+METER = ("meter_id",)
+
 PREPARED_COLUMNS = [
     "meter_id",
     "ts",
@@ -59,20 +61,20 @@ def _with_raw_pf(cur: DataFrame) -> DataFrame:
     )
 
 
-def first_two_readings(cur: DataFrame) -> DataFrame:
-    """Per meter: its earliest and second earliest ``ts`` (NULL with one reading).
+def first_two_readings(cur: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Per key: ``first_ts`` and ``second_ts`` of its two earliest readings, equal when both
+    have the same time (``second_ts`` is NULL with one reading).
 
-    Two partial aggregates and a join on a one-row-per-meter table; no per-meter sort.
+    Two partial aggregates and a join on a one-row-per-key table; no sort within a key.
     """
-    first = cur.groupBy("meter_id").agg(F.min("ts").alias("first_ts"))
-    second = (
-        cur.select("meter_id", "ts")
-        .join(first, "meter_id")
-        .filter(F.col("ts") > F.col("first_ts"))
-        .groupBy("meter_id")
-        .agg(F.min("ts").alias("second_ts"))
+    first = cur.groupBy(*keys).agg(F.min("ts").alias("first_ts"))
+    at_first = F.count_if(F.col("ts") == F.col("first_ts"))
+    later = F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts")))
+    return (
+        join_on_keys(cur.select(*keys, "ts"), first, keys)
+        .groupBy(*keys)
+        .agg(F.min("first_ts").alias("first_ts"), F.when(at_first > 1, F.min("first_ts")).otherwise(later).alias("second_ts"))
     )
-    return first.join(second, "meter_id", "left")
 
 
 def interval_hours(first_ts: str = "first_ts", second_ts: str = "second_ts"):
@@ -80,29 +82,29 @@ def interval_hours(first_ts: str = "first_ts", second_ts: str = "second_ts"):
     return F.when(F.col(second_ts).isNull() | (gap <= 0), F.lit(DEFAULT_INTERVAL_H)).otherwise(gap)
 
 
-def meter_profile(cur: DataFrame) -> DataFrame:
-    """Per-meter figures that the preparation of every row depends on.
+def meter_profile(cur: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Figures of each meter (or other ``keys``) that the preparation of every row depends on.
 
-    Columns: meter_id, first_ts, second_ts, interval_h, max_pf_raw, percent_scale,
+    Columns: keys, first_ts, second_ts, interval_h, max_pf_raw, percent_scale,
     mean_pf_rep, total_kvarh, uses_derived.  The mean reported PF is aggregated under
     both scales in the same pass and chosen afterwards, so one scan suffices.
     """
     w = _with_raw_pf(cur)
     pf_pct = clip(F.col("pf_raw") / 100.0, 0.0, 1.0)
     pf_frac = clip(F.col("pf_raw"), 0.0, 1.0)
-    stats = w.groupBy("meter_id").agg(
+    stats = w.groupBy(*keys).agg(
         F.max("pf_raw").alias("max_pf_raw"),
         F.avg(pf_pct).alias("_mean_pct"),
         F.avg(pf_frac).alias("_mean_frac"),
         sum0("kvarh").alias("total_kvarh"),
     )
-    two = first_two_readings(cur)
+    two = first_two_readings(cur, keys)
     percent = F.coalesce(F.col("max_pf_raw") > PERCENT_PF_LIMIT, F.lit(False))
     mean_rep = F.when(percent, F.col("_mean_pct")).otherwise(F.col("_mean_frac"))
     return (
-        stats.join(two, "meter_id")
+        join_on_keys(stats, two, keys)
         .select(
-            "meter_id",
+            *keys,
             "first_ts",
             "second_ts",
             interval_hours().alias("interval_h"),
@@ -147,9 +149,9 @@ def with_week_status(df: DataFrame) -> DataFrame:
     return df.withColumn("week_status", F.when(wd >= 5, "Weekend").otherwise("Weekday"))
 
 
-def infer_interval(cur: DataFrame) -> DataFrame:
-    """Per meter: ``interval_h``, hours between its two earliest readings (0.25 with one)."""
-    return first_two_readings(cur).select("meter_id", interval_hours().alias("interval_h"))
+def infer_interval(cur: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
+    """Per key: ``interval_h``, hours between its two earliest readings (0.25 with one)."""
+    return first_two_readings(cur, keys).select(*keys, interval_hours().alias("interval_h"))
 
 
 def with_reported_pf(df: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -220,14 +222,22 @@ def drop_non_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def prepare_readings(cur: DataFrame, interval_h: float | None = None) -> DataFrame:
-    """Derived columns for every current reading (see ``PREPARED_COLUMNS``).
-
-    ``cur`` is current readings (one row per meter_id, ts).  ``interval_h`` overrides
-    the interval inferred from each meter's first two readings.  The whole-meter figures
-    come from one ``meter_profile`` aggregate; the steps then run as one projection.
+def prepare_readings(
+    cur: DataFrame,
+    interval_h: float | None = None,
+    keys: Sequence[str] = METER,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Derived columns for every reading: ``keys``, ``keep``, then ``PREPARED_COLUMNS``.
+
+    ``cur`` is current readings (one row per meter_id, ts), or any rows with ``ts`` and the
+    measures: columns ``meter_id``, ``load_type`` and ``nsm`` may be absent, and an absent
+    ``week_status`` is derived from the date.  Each key is a plant of its own; with no keys
+    all rows are one plant.  ``interval_h`` overrides the interval inferred from the first
+    two readings.  The whole-plant figures come from one ``meter_profile`` aggregate; the
+    steps then run as one projection.
     """
-    prof = meter_profile(cur).select("meter_id", "interval_h", "percent_scale", "uses_derived")
+    prof = meter_profile(cur, keys).select(*keys, "interval_h", "percent_scale", "uses_derived")
     if interval_h is not None:
         prof = prof.withColumn("interval_h", F.lit(float(interval_h)))
     steps = [
@@ -240,10 +250,11 @@ def prepare_readings(cur: DataFrame, interval_h: float | None = None) -> DataFra
         with_calendar,
         with_week_status,
     ]
-    out = cur.join(prof, "meter_id")
+    out = join_on_keys(cur, prof, keys)
     for step in steps:
         out = out.transform(step)
-    return out.select(*PREPARED_COLUMNS)
+    wanted = dict.fromkeys([*keys, *keep, *PREPARED_COLUMNS])
+    return out.select(*[c for c in wanted if c in out.columns])
 
 
 def interval_check(cur: DataFrame, meters: DataFrame) -> DataFrame:

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from gridlens.functions.columns import join_on_keys, sum0
 from gridlens.operators.ordered import (
     approx_quantiles,
+    exact_quantiles,
     ordered_positions,
     quantile_column_name,
     quantiles_from_positions,
 )
-from gridlens.operators.rollups import METER, pf_targets
+from gridlens.operators.rollups import METER, pf_targets, recommend_pf_target
 
 DEFAULT_TARGET_PF = 0.95
 DEFAULT_LINE_LOSS_PCT = 2.0
@@ -172,6 +173,41 @@ def pf_target_sweep(
     return g.select(*keys, F.inline(F.array(*per_target)))
 
 
+def capacitor_sizing(prepared: DataFrame, meters: DataFrame, q: float = 0.99) -> DataFrame:
+    """Per meter: the capacitor bank (kvar) that lifts all but the top 1 - ``q`` of readings
+    to the advised power factor, the largest need, and how many readings exceed the rated
+    apparent power before and after (NULL without a registered rating)."""
+    target = recommend_pf_target(prepared).select("meter_id", F.col("advised_target").alias("target_pf"))
+    low = F.col("pf") < F.col("target_pf")
+    need = F.when(
+        F.col("kw").isNotNull() & F.col("pf").isNotNull(),
+        F.when(low & (F.col("kw") > 0), F.col("kw") * (F.tan(F.acos("pf")) - F.tan(F.acos("target_pf")))).otherwise(0.0),
+    )
+    rows = (
+        prepared.select("meter_id", "kw", "pf", "kva")
+        .join(target, "meter_id")
+        .join(meters.select("meter_id", "rated_kva"), "meter_id", "left")
+        .withColumn("need", need)
+    )
+    corrected = F.when(low, F.col("kw") / F.col("target_pf")).otherwise(F.col("kva"))
+    rated = F.col("rated_kva")
+    figures = rows.groupBy("meter_id", "target_pf", "rated_kva").agg(
+        F.max("need").alias("max_kvar"),
+        F.count_if(F.col("kva") > rated).alias("_over"),
+        F.count_if(corrected > rated).alias("_after"),
+    )
+    bank = exact_quantiles(rows, ["meter_id"], "need", [q])
+    return figures.join(bank, "meter_id", "left").select(
+        "meter_id",
+        "target_pf",
+        F.col(quantile_column_name(q)).alias("bank_kvar"),
+        "max_kvar",
+        "rated_kva",
+        F.when(rated.isNotNull(), F.col("_over")).alias("n_over_rated"),
+        F.when(rated.isNotNull(), F.col("_after")).alias("n_over_corrected"),
+    )
+
+
 # --------------------------------------------------------------------------- load shift
 
 

@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators.prepare import prepare_readings
-from gridlens.session import materialize
+from gridlens.session import shared_path
 from gridlens.sources import tables
-from gridlens.sources.readings import current_readings
+from gridlens.sources.readings import current_readings, quarantined_readings
+
+
+# Part of the key under which merged readings are kept; raise it when the merge changes.
+MERGE_VERSION = 1
+
+
+def _landed_state(spark: SparkSession, path: str) -> str:
+    """Names the present files of a table: any new, changed or removed file changes it.
+    Only the folder listing is read, not the files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
+    return "/".join(str(v) for v in (MERGE_VERSION, *row))
 
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current readings merged from all landed batches of ``data_dir``."""
-    return current_readings(tables.interval_readings(spark, data_dir))
+    """Current readings merged from all landed batches of ``data_dir``.
 
+    The merged table is written once for each state of the landed files, next to the rows
+    whose time doesn't parse (``quarantine``), and all jobs read it from there.  A finished
+    table is listed in ``current-states``; a stop before that leaves nothing to be read, so
+    the next job merges again.
+    """
+    state = _landed_state(spark, tables.table_path(data_dir, "interval_readings"))
+    listing = shared_path(spark, "current-states")
+    try:
+        done = spark.read.parquet(listing).where(F.col("state") == state).agg(F.max("path")).first()[0]
+        if done:
+            return spark.read.parquet(f"{done}/rows")
+    except AnalysisException:
+        pass  # nothing merged yet, or its table has been cleaned up
+    path = shared_path(spark, f"current-{uuid.uuid4().hex[:12]}")
+    raw = tables.interval_readings(spark, data_dir)
+    quarantined_readings(raw).write.parquet(f"{path}/quarantine")
+    current_readings(raw).write.parquet(f"{path}/rows")
+    spark.createDataFrame([(state, path)], "state string, path string").coalesce(1).write.mode("append").parquet(listing)
+    return spark.read.parquet(f"{path}/rows")
 
-def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared readings (derived columns) over the current readings of ``data_dir``.
 
-    The merged current readings are written once to the shared checkpoint folder: the
-    preparation reads them in several passes (per-meter figures, first readings, rows),
-    and re-deriving them would repeat the merge shuffle in every pass."""
-    return prepare_readings(materialize(load_current(spark, data_dir), "current"))
+def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared readings (derived columns) over the current readings of ``data_dir``."""
+    return prepare_readings(load_current(spark, data_dir))
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:

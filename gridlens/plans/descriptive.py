@@ -14,7 +14,7 @@ from gridlens.operators import prepare as prep_ops
 from gridlens.operators import profiling, quality, ranking, rollups
 from gridlens.plans.common import load_current, load_prepared
 from gridlens.sources import tables
-from gridlens.session import work_path
+from gridlens.session import materialize, work_path
 
 
 def run_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def descriptive_report(prepared: DataFrame, out_dir: str | None = None) -> DataF
     column classes, numeric summary, VIF) under ``out_dir`` when given, and returns one
     row per meter: KPIs plus reactive ratio, advised target, extreme days and hours.
     """
-    prepared = prepared.checkpoint(eager=True)
+    prepared = materialize(prepared, "prepared")
     daily = rollups.daily_rollup(prepared)
     hourly = rollups.hour_of_day_profile(prepared)
     if out_dir is not None:

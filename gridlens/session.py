@@ -54,6 +54,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/gridlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The path of a table that later sessions use too, under the folder that
+    ``spark.checkpoint.dir`` names (the session's own checkpoint folder without it)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/gridlens-{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -48,3 +48,7 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_uploads")
+
+
+def tariff_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tariff_bands")

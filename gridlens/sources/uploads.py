@@ -174,6 +174,7 @@ def parsed_upload_lines(uploads: DataFrame) -> DataFrame:
         _text("_i_week_status").alias("week_status"),
         _text("_i_load_type").alias("load_type"),
         F.col("_line").alias("raw_line"),
+        (F.col("_i_week_status") > 0).alias("has_week_status"),
     )
 
 

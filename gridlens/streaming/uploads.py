@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.session import work_path
+from gridlens.session import materialize, work_path
 from gridlens.sources import tables
-from gridlens.sources.uploads import ingest_csv_uploads, quarantined_upload_lines, upload_validation
+from gridlens.sources.uploads import UPLOAD_ROW_COLUMNS, parsed_upload_lines, upload_validation
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -27,9 +27,10 @@ def ingest_upload_batch(batch: DataFrame, out_dir: str) -> None:
     batch = batch.checkpoint(eager=True)
     base = out_dir.rstrip("/")
     validation = upload_validation(batch).checkpoint(eager=True)
+    lines = materialize(parsed_upload_lines(batch), "upload-lines")
     _write(validation.filter(F.col("status") != "ok"), f"{base}/rejected")
-    _write(ingest_csv_uploads(batch), f"{base}/rows")
-    _write(quarantined_upload_lines(batch), f"{base}/quarantine")
+    _write(lines.where("ts is not null").select(*UPLOAD_ROW_COLUMNS), f"{base}/rows")
+    _write(lines.where("ts is null").select("upload_id", "line_no", "meter_id", "raw_line"), f"{base}/quarantine")
     # Last, as an upload listed here counts as landed.
     _write(validation, f"{base}/validation")
 
