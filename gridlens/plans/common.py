@@ -3,52 +3,69 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.prepare import prepare_readings
-from gridlens.session import shared_path
+from gridlens.session import materialize, shared_path
 from gridlens.sources import tables
 from gridlens.sources.readings import current_readings, quarantined_readings
 
 
 # Part of the key under which merged readings are kept; raise it when the merge changes.
 MERGE_VERSION = 1
+DAY_SPLITS = 32
 
 
-def _landed_state(spark: SparkSession, path: str) -> str:
-    """Names the present files of a table: any new, changed or removed file changes it.
-    Only the folder listing is read, not the files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def _landed_state(spark: SparkSession, *paths: str) -> str:
+    """Names the present files of some tables: any new, changed or removed file changes it.
+    Only the folder listings are read, not the files."""
     mark = F.xxhash64("path", "length", "modificationTime")
-    row = files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
-    return "/".join(str(v) for v in (MERGE_VERSION, *row))
+    parts = [MERGE_VERSION]
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        parts += files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
+    return "/".join(str(v) for v in parts)
+
+
+def _kept(
+    spark: SparkSession, name: str, state: str, write: Callable[[str], None], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """A table that is written once for each state of the landed files and read from there
+    ever after.  A finished table is listed in ``<name>-states``; a stop before that leaves
+    nothing to be read, so the next job writes it again."""
+    listing = shared_path(spark, f"{name}-states")
+    try:
+        done = spark.read.parquet(listing).where(F.col("state") == state).agg(F.max("path")).first()[0]
+        if done:
+            return read(done)
+    except AnalysisException:
+        pass  # nothing written yet, or the table has been cleaned up
+    path = shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+    write(path)
+    spark.createDataFrame([(state, path)], "state string, path string").coalesce(1).write.mode("append").parquet(listing)
+    return read(path)
 
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings merged from all landed batches of ``data_dir``.
 
-    The merged table is written once for each state of the landed files, next to the rows
-    whose time doesn't parse (``quarantine``), and all jobs read it from there.  A finished
-    table is listed in ``current-states``; a stop before that leaves nothing to be read, so
-    the next job merges again.
+    The merged table is kept next to the rows whose time doesn't parse (``quarantine``),
+    and all jobs read it from there.
     """
+
+    def write(path: str) -> None:
+        raw = tables.interval_readings(spark, data_dir)
+        quarantined_readings(raw).write.parquet(f"{path}/quarantine")
+        current_readings(raw).write.parquet(f"{path}/rows")
+
     state = _landed_state(spark, tables.table_path(data_dir, "interval_readings"))
-    listing = shared_path(spark, "current-states")
-    try:
-        done = spark.read.parquet(listing).where(F.col("state") == state).agg(F.max("path")).first()[0]
-        if done:
-            return spark.read.parquet(f"{done}/rows")
-    except AnalysisException:
-        pass  # nothing merged yet, or its table has been cleaned up
-    path = shared_path(spark, f"current-{uuid.uuid4().hex[:12]}")
-    raw = tables.interval_readings(spark, data_dir)
-    quarantined_readings(raw).write.parquet(f"{path}/quarantine")
-    current_readings(raw).write.parquet(f"{path}/rows")
-    spark.createDataFrame([(state, path)], "state string, path string").coalesce(1).write.mode("append").parquet(listing)
-    return spark.read.parquet(f"{path}/rows")
+    return _kept(spark, "current", state, write, lambda path: spark.read.parquet(f"{path}/rows"))
 
 
 def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,28 +73,67 @@ def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_readings(load_current(spark, data_dir))
 
 
-def write_prepared(prepared: DataFrame, path: str) -> None:
-    """Writes prepared readings partitioned by date, each file sorted by meter and time so
-    a meter's day is contiguous (date partitions stay few even for a large fleet).  Only
-    the dates present in ``prepared`` are replaced."""
-    (
-        prepared.repartition("ds")
-        .sortWithinPartitions("meter_id", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ds")
-        .parquet(path)
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Writes readings to ``path``, partitioned by the columns ``by``, one of which is
+    ``ds``, with rows in order of meter and time.  A day's rows of a partition are spread
+    over up to ``DAY_SPLITS`` files by meter, so no task takes a whole fleet's day."""
+    split = F.pmod(F.xxhash64("meter_id"), F.lit(DAY_SPLITS))
+    df.repartition(*by, split).sortWithinPartitions(*by, "meter_id", "ts").write.partitionBy(*by).parquet(path)
+
+
+def kept_readings(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, by: Sequence[str], *inputs: str) -> DataFrame:
+    """``rows``, derived from the tables ``inputs`` of ``data_dir``, kept as a table that is
+    partitioned by the columns ``by``."""
+    state = _landed_state(spark, *[tables.table_path(data_dir, t) for t in inputs])
+    return _kept(
+        spark, name, state, lambda path: write_partitioned(rows, path, by),
+        lambda path: spark.read.schema(rows.schema).parquet(path).select(*rows.columns),
     )
 
 
-def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Writes enriched readings partitioned by site and date (unregistered meters under a
-    NULL site), replacing only the partitions present."""
+def _differs(column: str) -> Column:
+    """True where two doubles differ by more than the order of summation explains."""
+    new, old = F.col(f"n.{column}"), F.col(f"o.{column}")
+    near = F.abs(new - old) <= 1e-12 * F.greatest(F.abs(new), F.abs(old))
+    return ~F.coalesce(near, new.isNull() & old.isNull())
+
+
+def update_daily(daily: DataFrame, path: str) -> DataFrame:
+    """Brings the daily table at ``path``, partitioned by date, up to date with ``daily``
+    (meter_id, ds and figures), replacing only the days that differ; returns the table.
+
+    A stop while days are written leaves some of them as they were, which the next run
+    finds and replaces.
+    """
+    spark = daily.sparkSession
+    daily = materialize(daily, "daily")
+    mode, rows = "dynamic", daily
+    try:
+        old = spark.read.schema(daily.schema).parquet(path)
+    except AnalysisException:
+        old = None  # the first run
+    if old is not None:
+        figures = [c for c in daily.columns if c not in ("meter_id", "ds")]
+        same_row = F.expr("n.meter_id <=> o.meter_id and n.ds = o.ds")
+        changed = (
+            daily.alias("n").join(old.alias("o"), same_row, "full")
+            .where(F.col("n.ds").isNull() | F.col("o.ds").isNull() | reduce(or_, map(_differs, figures)))
+            .select(F.coalesce("n.ds", "o.ds").alias("ds")).distinct()
+        )
+        changed = materialize(changed, "changed-days")
+        if changed.isEmpty():
+            return old.select(*daily.columns)
+        if changed.join(daily, "ds", "left_anti").isEmpty():
+            rows = daily.join(changed, "ds", "left_semi")
+        else:
+            mode = "static"  # days without any readings left: write the table anew
     (
-        enriched.repartition("site_code", "ds")
-        .sortWithinPartitions("meter_id", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("site_code", "ds")
-        .parquet(path)
+        rows.repartition("ds").sortWithinPartitions("ds", "meter_id")
+        .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("ds").parquet(path)
     )
+    return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
+
+
+def daily_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the daily table of ``data_dir`` is kept."""
+    return shared_path(spark, f"daily-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:12]}")

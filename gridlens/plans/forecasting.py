@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features as feat
 from gridlens.operators import forecast as fc
-from gridlens.operators.models import fit_model, score_features
+from gridlens.operators.models import KernelRegressionModel, fit_model, score_features
 from gridlens.operators.rollups import daily_rollup
 from gridlens.plans.common import load_prepared
 from gridlens.session import work_path
@@ -86,9 +86,12 @@ def run_score_features(spark: SparkSession, data_dir: str, model: str = DEFAULT_
 
 def run_recursive_forecast(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """Per meter: 14 recursive steps past its last day from a model fitted on the whole
-    series."""
+    series.  With the kernel regression, a meter of 28 days, none of which can be learned
+    from, is forecast at its mean."""
     series = load_series(spark, data_dir)
     m = fit_model(feat.forecast_features(series), model, **params)
+    if isinstance(m, KernelRegressionModel):
+        m = m.including(series)
     return fc.recursive_forecast(m, series, fc.DEFAULT_HORIZON)
 
 
