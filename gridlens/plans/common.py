@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.prepare import prepare_readings
-from gridlens.session import materialize, shared_path
+from gridlens.session import materialize, shared_path, shuffle_partitions
 from gridlens.sources import tables
 from gridlens.sources.readings import current_readings, quarantined_readings
 
@@ -78,7 +78,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     ``ds``, with rows in order of meter and time.  A day's rows of a partition are spread
     over up to ``DAY_SPLITS`` files by meter, so no task takes a whole fleet's day."""
     split = F.pmod(F.xxhash64("meter_id"), F.lit(DAY_SPLITS))
-    df.repartition(*by, split).sortWithinPartitions(*by, "meter_id", "ts").write.partitionBy(*by).parquet(path)
+    tasks = shuffle_partitions(df.sparkSession)  # given, as small partitions take long to write one by one
+    df.repartition(tasks, *by, split).sortWithinPartitions(*by, "meter_id", "ts").write.partitionBy(*by).parquet(path)
 
 
 def kept_readings(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, by: Sequence[str], *inputs: str) -> DataFrame:
@@ -128,7 +129,7 @@ def update_daily(daily: DataFrame, path: str) -> DataFrame:
         else:
             mode = "static"  # days without any readings left: write the table anew
     (
-        rows.repartition("ds").sortWithinPartitions("ds", "meter_id")
+        rows.repartition(shuffle_partitions(spark), "ds").sortWithinPartitions("ds", "meter_id")
         .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("ds").parquet(path)
     )
     return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)

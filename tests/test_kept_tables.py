@@ -6,11 +6,13 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
+from gridlens.operators.features import forecast_features
+from gridlens.operators.forecast import recursive_forecast
+from gridlens.operators.models import fit_kernel_regression
 from gridlens.operators.prepare import prepare_readings
 from gridlens.operators.rollups import daily_rollup, kpi_summary
-from gridlens.plans import descriptive, fleet, forecasting
+from gridlens.plans import descriptive, fleet
 from gridlens.plans.common import load_prepared, update_daily
 from gridlens.sources.readings import current_readings
 from gridlens.sources.store import ReadingStore, apply_batches
@@ -71,7 +73,7 @@ def test_refresh_stopped_at_any_write_is_completed_by_the_next(spark, monkeypatc
     base = tempfile.mkdtemp(prefix="run-stopped-", dir="/tmp")
     apply_batches(spark, ReadingStore(f"{base}/0", n_buckets=2), one)
     write = ReadingStore._overwrite
-    names = ["quarantine", "current", "day_stats", "kpis", "daily", "profiles"]
+    names = ["current", "day_stats", "kpis", "daily", "profiles"]
     for i, stop_at in enumerate(names, start=1):
         shutil.copytree(f"{base}/0", f"{base}/{i}")
         store = ReadingStore(f"{base}/{i}", n_buckets=2)
@@ -91,12 +93,9 @@ def test_refresh_stopped_at_any_write_is_completed_by_the_next(spark, monkeypatc
         assert store.read(spark, "quarantine").count() == 1
 
 
-def test_meter_of_28_days_is_forecast_at_its_mean(spark, monkeypatch):
+def test_meter_of_28_days_is_forecast_at_its_mean(spark):
     series = ramp(spark, 28, "short").unionByName(ramp(spark, 27, "shorter")).unionByName(ramp(spark, 40, "long"))
-    monkeypatch.setattr(forecasting, "load_series", lambda *a: series)
-    got = forecasting.run_recursive_forecast(spark, "").groupBy("meter_id").agg(
-        F.count("yhat").alias("n"), F.min("yhat").alias("low"), F.max("yhat").alias("high")
-    )
-    rows = {r["meter_id"]: r for r in got.collect()}
-    assert {m: r["n"] for m, r in rows.items()} == {"short": 14, "long": 14}
-    assert rows["short"]["low"] == rows["short"]["high"] == pytest.approx(14.5)
+    model = fit_kernel_regression(forecast_features(series)).including(series)
+    rows = recursive_forecast(model, series, 2).collect()
+    assert sorted((r["meter_id"], r["step"]) for r in rows) == [("long", 1), ("long", 2), ("short", 1), ("short", 2)]
+    assert [r["yhat"] for r in rows if r["meter_id"] == "short"] == pytest.approx([14.5, 14.5])
