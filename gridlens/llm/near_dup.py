@@ -16,15 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gridlens.llm.components import connected_components
-from gridlens.llm.text_arrays import WordArrays, chunks, mix
-from gridlens.session import materialize
+from gridlens.llm.text_arrays import CHAR_BASE, WordArrays, chunks, mix
+from gridlens.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 10, 3  # a pair at the threshold shares a bucket with probability 0.999
 FREQUENCY_BITS = 18
 TABLE_BITS = 12
-SMALL_BUCKET = 50  # texts of a bucket that are all compared with each other if need be
+SMALL_BUCKET = 50  # texts of a bucket whose pairs are listed one by one; those of larger ones are compared in blocks
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 19  # about as many in a block
+BLOCK_COLUMNS = 2048  # shingles of a block held as a matrix at a time
 
 
 def _lower(values: pd.Series) -> list[str]:
@@ -163,6 +165,104 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     )
 
 
+def block_links(
+    texts: list[str], classes: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
+    """Links between similar texts of different classes, one of ``left`` and one of ``right``
+    (positions in ``texts``, lower-cased).  All such pairs are compared, with the measure of
+    ``similarities``; of those similar enough, as many are returned as join the same classes.
+    """
+    n = len(texts)
+    sets = [(part.start, *_weighted_sets(texts[part], weights)) for part in chunks(texts)]
+    text = np.concatenate([start + own for start, own, _, _ in sets])
+    shingles, weight = (np.concatenate([s[k] for s in sets]) for k in (2, 3))
+    size, total = np.bincount(text, minlength=n), np.bincount(text, weight, n)
+
+    # A shingle found k times in a text counts as k columns, the first for one and more, the
+    # second for two and more, so that sums of the lesser weights are matrix products.
+    each = weights[_bucket(shingles)]
+    times = np.rint(weight / each).astype(np.int64)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    text, shingles, each = (np.repeat(values, times) for values in (text, shingles, each))
+    column = np.unique(mix(shingles + nth.astype(np.uint64) * np.uint64(CHAR_BASE)), return_inverse=True)[1]
+    shared = np.bincount(column) > 1
+    order = np.flatnonzero(shared[column])
+    order = order[np.argsort(column[order], kind="stable")]
+    text, nth, each, column = text[order], nth[order], each[order], (np.cumsum(shared) - 1)[column[order]]
+
+    least, common = np.zeros((2, len(left), len(right)))
+    for start in range(0, int(shared.sum()), BLOCK_COLUMNS):
+        own = slice(*np.searchsorted(column, (start, start + BLOCK_COLUMNS)))
+        held, worth, once = np.zeros((n, BLOCK_COLUMNS)), np.zeros(BLOCK_COLUMNS), np.zeros(BLOCK_COLUMNS)
+        at = column[own] - start
+        held[text[own], at], worth[at], once[at] = 1, each[own], nth[own] == 0
+        rows, columns = held[left], held[right].T
+        least += (rows * worth) @ columns
+        common += (rows * once) @ columns
+    similar = np.maximum(
+        least / np.maximum(total[left][:, None] + total[right] - least, 1e-9),
+        common / np.maximum(size[left][:, None] + size[right] - common, 1),
+    ) >= threshold
+    a, b = np.nonzero(similar & (classes[left][:, None] != classes[right]))
+    a, b = left[a], right[b]
+    _, first = np.unique(np.stack([classes[a], classes[b]]), axis=1, return_index=True)
+
+    parent = np.arange(classes.max() + 1).tolist()
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    links = []
+    for u, v in zip(a[first].tolist(), b[first].tolist()):
+        one, other = root(classes[u]), root(classes[v])
+        if one != other:
+            parent[one] = other
+            links.append((u, v))
+    return links
+
+
+def _links_in_blocks(placed: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Links (u, v) that join all classes with similar texts in a bucket of ``placed``.
+
+    The texts outside the largest class of a bucket are compared with all others in it.
+    They and those of the largest class are dealt to blocks, and each pair of blocks is
+    compared on its own, so the pairs of a large bucket spread over many tasks.
+    """
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("x.shingles").alias("s"))
+    blocks = lambda n, s: F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(s) / BLOCK_SHINGLES))
+    mixed = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("n", "s", "component")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .where("n > main.n")
+        .select("band", "main.component", blocks("n - main.n", "s - main.s").alias("apart"), blocks("main.n", "main.s").alias("together"))
+        .withColumnRenamed("component", "main")
+    )
+    block = "if(component = main, apart + pmod(xxhash64(x.key), together), pmod(xxhash64(x.key), apart))"
+    pairs = "transform(sequence(0L, apart + together - 1), k -> struct(least(k, block) as i, greatest(k, block) as j))"
+    dealt = (
+        placed.join(mixed, "band").withColumn("block", F.expr(block))
+        .select("band", "block", "component", F.col("x.key").alias("key"), F.expr(f"filter({pairs}, p -> p.i < apart)").alias("pairs"))
+        .join(texts.select("key", "text"), "key")
+        .select("band", "block", "component", "key", "text", F.explode("pairs").alias("p"))
+        .select("band", "p.i", "p.j", "block", "component", "key", "text")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("i", "j"))
+        links = []
+        if len(left) and len(right):
+            classes = pd.factorize(rows["component"])[0]
+            links = block_links(_lower(rows["text"]), classes, left, right, weights.value, threshold)
+        keys = rows["key"].tolist()
+        return pd.DataFrame([(keys[u], keys[v]) for u, v in links], columns=["u", "v"])
+
+    # A fixed number of partitions: the blocks are small for the work they take.
+    spread = dealt.repartition(shuffle_partitions(placed.sparkSession), "band", "i", "j")
+    return materialize(spread.groupBy("band", "i", "j").applyInPandas(compare, "u binary, v binary"), "block-links")
+
+
 def _sizes_fit(threshold: float, a: str, b: str) -> Column:
     """False where two texts differ so much in size that they can't be similar enough."""
     near = lambda c: F.least(f"{a}.{c}", f"{b}.{c}") >= threshold * 0.9999 * F.greatest(f"{a}.{c}", f"{b}.{c}")
@@ -182,9 +282,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Equal texts count once.  Each text is compared with one text of every bucket it falls
     into and, where that one isn't similar enough, with the one that has turned out most
     similar to others: of a large group of near copies, the one closest to their origin.
-    Texts of a bucket that are in different classes after that are compared with each other,
-    up to ``SMALL_BUCKET`` of them; a copy of a copy shares such a small bucket with it.  So
-    the number of comparisons is in proportion to the number of texts.
+    Texts of a bucket that are in different classes after that are all compared with each
+    other, whatever its size, so no link between texts that share a bucket is lost.  Where a
+    large bucket holds many texts that aren't near copies, the comparisons grow with their
+    number times the size of the bucket; they are done in blocks (see ``block_links``).
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -235,16 +336,19 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     classes = connected_components(links)
 
     placed = materialize(
-        buckets.where(F.col("n").between(3, SMALL_BUCKET)).withColumn("key", F.col("x.key"))
+        buckets.where("n > 2").withColumn("key", F.col("x.key"))
         .join(classes.withColumnRenamed("node", "key"), "key", "left")
-        .select("band", "x", F.coalesce("component", "key").alias("component")),
+        .select("band", "n", "x", F.coalesce("component", "key").alias("component")),
         "placed",
     )
-    rest = placed.alias("a").join(placed.alias("b"), "band").where(
+    small = placed.where(F.col("n") <= SMALL_BUCKET).drop("n")
+    rest = small.alias("a").join(small.alias("b"), "band").where(
         (F.col("a.x.key") < F.col("b.x.key")) & (F.col("a.component") != F.col("b.component"))
         & _sizes_fit(threshold, "a.x", "b.x")
     ).select(*pair("a.x", "b.x")).distinct().join(stars, ["u", "v"], "left_anti")
-    more = _compared(rest, texts, weights).where(F.col("similarity") >= threshold).select("u", "v")
+    more = _compared(rest, texts, weights).where(F.col("similarity") >= threshold).select("u", "v").unionByName(
+        _links_in_blocks(placed.where(F.col("n") > SMALL_BUCKET).drop("n"), texts, weights, threshold)
+    )
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 

@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from gridlens.llm.exact_dedup import DigestIndex, deduplicate
+from gridlens.llm import near_dup
 from gridlens.llm.near_dup import near_duplicates
 from gridlens.session import work_path
 
@@ -81,6 +83,36 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.class_size == want.count(r.class_id) and r.kept == (r.doc_id == r.class_id) for r in got.values())
 
 
+@pytest.mark.parametrize("block", [near_dup.BLOCK_TEXTS, 40])
+def test_pairs_within_a_large_bucket_are_found(spark, monkeypatch, block):
+    """Texts that share a long passage fall into large buckets without being near copies;
+    every other one has a partner that is similar enough to it, but to no other text."""
+    monkeypatch.setattr(near_dup, "BLOCK_TEXTS", block)
+    rng = random.Random(3)
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage, texts = own(100), []
+    for _ in range(100):
+        start = own(5)
+        texts += [" ".join(passage + start + own(9)) for _ in range(2)] + [" ".join(passage + own(14))]
+    texts += [" ".join(own(6)) for _ in range(600)]
+    want = _near(texts)
+    assert len(texts) - len(set(want)) == 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_blocks_use_the_similarity_of_pairs():
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("ab") for _ in range(rng.randint(1, 60))) for _ in range(80)]
+    weights = np.random.default_rng(1).uniform(0.46, 1, 1 << near_dup.FREQUENCY_BITS).astype(np.float32)
+    for i in range(0, 80, 2):
+        alike = near_dup.similarities([texts[i]], [texts[i + 1]], weights)[0]
+        for threshold, found in ((alike - 1e-6, [(0, 1)]), (alike + 1e-6, [])):
+            pair = texts[i : i + 2]
+            assert near_dup.block_links(pair, np.arange(2), np.array([0]), np.array([1]), weights, threshold) == found
+
+
 @pytest.mark.parametrize("kind", ["exact", "near"])
 def test_empty_table(spark, kind):
     docs = spark.createDataFrame([], "doc_id long, text string")
