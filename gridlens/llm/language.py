@@ -110,8 +110,9 @@ def fit_languages(labelled: DataFrame, max_texts: int = 2000) -> LanguageModel:
     return LanguageModel(languages, scores.astype(np.float32), common & (scripts > 0))
 
 
-def _word_scores(words: WordArrays, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Score of each word in each language relative to its best one, and its letters."""
+def _word_scores(words: WordArrays, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score of each word in each language relative to its best one, its letters, and those
+    of them in a script that some language is written in."""
     at, bucket, script = _letters(words)
     upto = np.searchsorted(at, words.ends)
     since = np.searchsorted(at, words.starts)
@@ -125,7 +126,8 @@ def _word_scores(words: WordArrays, model: LanguageModel) -> tuple[np.ndarray, n
         known = allowed.any(axis=1) & (letters > 0)
         scores = np.where(allowed | ~known[:, None], scores, OUT_OF_SCRIPT)
         scores[~known] = 0.0
-    return scores - scores.max(axis=1, keepdims=True, initial=-np.inf), letters
+    readable = np.append(0, np.cumsum(model.scripts.any(axis=1)[script]))
+    return scores - scores.max(axis=1, keepdims=True, initial=-np.inf), letters, readable[upto] - readable[since]
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -161,12 +163,13 @@ def _unmixed(gain: np.ndarray, docs: np.ndarray, n: int, penalty: float) -> np.n
 
 
 def label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple[str, float, str]]:
-    """(language, share of the letters in its spans, spans) of each lower-cased text."""
+    """(language, share of the letters that are in its spans and in a learned script, spans)
+    of each lower-cased text."""
     out = [(UNDETERMINED, 0.0, "")] * len(texts)
     if not model.languages:
         return out
     words = WordArrays(texts)
-    scores, letters = _word_scores(words, model)
+    scores, letters, readable = _word_scores(words, model)
     k, n = len(model.languages), len(texts)
     totals = np.stack([np.bincount(words.docs, scores[:, i], n) for i in range(k)], axis=1)
     best = totals.argmax(axis=1)
@@ -178,7 +181,7 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list[
         lo, hi = bounds[d], bounds[d + 1]
         path = np.full(hi - lo, best[d]) if simple[d] else best_path(scores[lo:hi], penalty)
         cut = np.flatnonzero(np.diff(path, prepend=-1))
-        held = np.bincount(path, letters[lo:hi], k)
+        held = np.bincount(path, readable[lo:hi], k)
         winner = int(held.argmax())
         start = words.starts[lo + cut] - words.offsets[d]
         end = words.ends[np.append(lo + cut[1:], hi) - 1] - words.offsets[d]
@@ -192,6 +195,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
     and ``lang_spans`` (``lang:start:end``, comma-joined, offsets in code points of the
     lower-cased text) to ``docs``.
 
+    Letters of a script that no learned language is written in don't add to the score, so a
+    text made only of them has score 0.  A text in an unknown language of a learned script
+    counts as the learned language closest to it.
+
     A null text or one without letters is ``und`` with score 0 and no spans.  Columns of
     these names are replaced; all others, and repeated rows, stay as they are.
     """

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_identified
 from gridlens.llm.language import fit_languages, held_out, identify_languages
 from gridlens.llm.pii import _features, find_personal_data, learn_shapes, passes_luhn, pattern_spans
 from gridlens.llm.quality import fit_quality, score_quality
@@ -39,6 +40,18 @@ def test_held_out_languages(spark, documents):
     assert identify_languages(odd, nothing).where("lang_pred = 'und'").count() == len(ODD)
 
 
+def test_texts_in_an_unlearned_script_are_dropped(spark, documents):
+    known = documents.where("lang = 'en' and n_chars > 200").first().text[:200]
+    foreign = "это письмо написано на другом языке " * 10
+    texts = [known, foreign, "这是另一种语言的文字", "a这是另一种语言的文字", known + " " + foreign, known + " это письмо"]
+    added = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = documents.select("doc_id", "text", "lang").unionByName(added, allowMissingColumns=True)
+    kept = keep_identified(spark, docs, "").where("doc_id < 0").collect()
+    assert sorted(r.doc_id for r in kept) == [-6, -1]
+    scores = identify_languages(added, fit_languages(documents)).orderBy(-added.doc_id).collect()
+    assert [r.lang_score for r in scores][:3] == [1, 0, 0]
+
+
 def _plain_spans(text):
     found = []
     for kind, pattern in PATTERNS.items():
