@@ -13,9 +13,11 @@ sine/cosine of the day of year at one and two cycles per 365.25 days.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,6 +197,19 @@ def array_predictors(arr: Column, ds: Column) -> list[Column]:
     return cols + day_columns(ds) + fourier_columns(ds)
 
 
+def day_predictors(values: np.ndarray, day: dt.date) -> np.ndarray:
+    """The 51 predictors of ``day`` as ``array_predictors`` defines them, for use within a
+    task; ``values`` are the 28 before it, oldest first."""
+    recent = [values[-n:] for n in ROLL_WINDOWS]
+    cycle = 2.0 * math.pi * day.timetuple().tm_yday / YEAR_DAYS
+    return np.array([
+        *values[::-1],
+        *(v.mean() for v in recent), *(v.std(ddof=1) for v in recent), *(np.median(v) for v in recent),
+        values[-7], day.weekday(), day.month, day.weekday() >= 5,
+        *(wave(k * cycle) for k in range(1, FOURIER_ORDER + 1) for wave in (math.sin, math.cos)),
+    ])
+
+
 def next_day_features(series: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """(keys, ds, 51 predictors) for the day after each key's last day, from its latest 28
     values; keys with fewer than 28 rows give nothing.  Same definitions as

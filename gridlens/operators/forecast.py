@@ -1,16 +1,15 @@
 """Forecast protocols over daily series: recursive multi-step forecasts, walk-forward
 evaluation, refit-and-forecast-ahead, one-step backtests, accuracy and timelines.
 
-Recursion is sequential in time but parallel across meters: the state is one table of
-each meter's latest rows (28 history values plus the predictions so far); each step
-computes next-day predictors on it, scores all meters at once and appends the
-predictions.  The state is checkpointed every step so the plan does not grow.
-Predictions are not clamped at zero.
+Recursion is sequential in time but parallel across meters: each starts from its 28 latest
+values and its own model.  Predictions are not clamped at zero.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from gridlens.operators.features import (
     history_arrays,
     holdout_split,
 )
-from gridlens.operators.models import DailyModel, fit_model
+from gridlens.operators.models import DailyModel, MeterModels, fit_model
 from gridlens.operators.rollups import METER
 
 DEFAULT_HORIZON = 14
@@ -40,53 +39,46 @@ def recursive_forecast(
     horizon: int = DEFAULT_HORIZON,
     keys: Sequence[str] = METER,
     horizon_col: str | None = None,
-    checkpoint_every: int = 1,
 ) -> DataFrame:
     """(keys, step, ds, yhat) for steps 1..horizon after each key's last day, each step's
     prediction fed back as history.  Keys with fewer than 28 rows give nothing.  With
     ``horizon_col`` (a per-key column of ``series``) each key stops at its own horizon,
     ``horizon`` being the largest.
 
-    The state is one row per key holding its latest 28 values; a step is a projection
-    (next-day predictors), a scoring pass against the per-key scaling table (broadcast
-    while small) and an array shift.  Each step's prediction is an expression of the previous one,
-    so the state is checkpointed every ``checkpoint_every`` steps (default every step) to
-    keep the plan from growing.
+    Each key starts from one row with its latest 28 values.  Where every key has a model of
+    its own, all steps are one pass; other models score all keys together, step by step.
     """
     keys = list(keys)
     state = history_arrays(series, keys)
-    carry = ["_arr", "_preds", "_origin"]
     if horizon_col:
-        hz = series.groupBy(*keys).agg(F.max(horizon_col).alias(horizon_col))
-        state = state.join(hz, keys)
-        carry.append(horizon_col)
-    state = state.select(
-        *keys,
-        F.col("_last").alias("ds"),
-        "_arr",
-        F.array().cast("array<double>").alias("_preds"),
-        F.col("_last").alias("_origin"),
-        *([horizon_col] if horizon_col else []),
-    )
-    for step in range(1, horizon + 1):
+        own = series.groupBy(*keys).agg(F.least(F.max(horizon_col), F.lit(horizon)).alias("_horizon"))
+        state = state.join(own, keys)
+    else:
+        state = state.withColumn("_horizon", F.lit(horizon))
+    if isinstance(model, MeterModels):
+        return model.forecast(state, "_horizon")
+    return _stepwise_forecast(model, state, horizon, keys)
+
+
+def _stepwise_forecast(model: DailyModel, state: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+    """A step is a projection (next-day predictors), a scoring pass and an array shift.  The
+    state is checkpointed every step, as each prediction is an expression of the one before."""
+    carry = ["_arr", "_preds", "_last", "_horizon"]
+    state = state.withColumn("ds", F.col("_last")).withColumn("_preds", F.array().cast("array<double>"))
+    for _ in range(horizon):
         ds = F.date_add("ds", 1)
         feats = state.select(*keys, ds.alias("ds"), *array_predictors(F.col("_arr"), ds), *carry)
-        scored = model.predict(feats, keep=carry)
-        state = scored.select(
+        state = model.predict(feats, keep=carry).select(
             *keys,
             "ds",
             F.concat(F.slice("_arr", 2, MAX_LAG - 1), F.array("yhat")).alias("_arr"),
             F.concat("_preds", F.array("yhat")).alias("_preds"),
-            "_origin",
-            *([horizon_col] if horizon_col else []),
-        )
-        if step % checkpoint_every == 0 or step == horizon:
-            state = state.checkpoint(eager=True)
-    out = state.select(*keys, "_origin", *([horizon_col] if horizon_col else []), F.posexplode("_preds").alias("_i", "yhat"))
-    out = out.withColumn("step", (F.col("_i") + 1).cast("int"))
-    if horizon_col:
-        out = out.filter(F.col("step") <= F.col(horizon_col))
-    return out.select(*keys, "step", F.date_add("_origin", F.col("step")).alias("ds"), "yhat")
+            "_last",
+            "_horizon",
+        ).checkpoint(eager=True)
+    out = state.select(*keys, "_last", "_horizon", F.posexplode("_preds").alias("_i", "yhat"))
+    step = (F.col("_i") + 1).cast("int")
+    return out.where(step <= F.col("_horizon")).select(*keys, step.alias("step"), F.date_add("_last", step).alias("ds"), "yhat")
 
 
 def _take_part(series: DataFrame, horizon: Column, keys: Sequence[str]) -> DataFrame:
@@ -183,6 +175,34 @@ def backtest_forecast(
     return m.predict(test).select(*keys, "ds", "y", "yhat")
 
 
+def rolling_origins(series: DataFrame, horizon: int = DEFAULT_HORIZON, keys: Sequence[str] = METER) -> DataFrame:
+    """``series`` as it was at many points of its history, told apart by ``origin``: origin k
+    lacks the last ``horizon`` * (k - 1) rows.  Each has more than horizon + 30 rows left, so
+    that its last ``horizon`` rows can be held out."""
+    later = Window.partitionBy(*keys).orderBy(F.desc("ds"))
+    counted = series.withColumn("_later", F.row_number().over(later) - 1)
+    counted = counted.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    last = F.least(
+        F.floor(F.col("_later") / horizon) + 1, F.ceil((F.col("_n") - MIN_HISTORY_EXTRA) / horizon) - 1
+    ).cast("int")
+    return counted.where(last >= 1).withColumn("origin", F.explode(F.sequence(F.lit(1), last))).drop("_later", "_n")
+
+
+def rolling_origin_forecasts(
+    series: DataFrame, horizon: int = DEFAULT_HORIZON, model: str = "boosted_trees", keys: Sequence[str] = METER, **model_params
+) -> DataFrame:
+    """(keys, origin, step, ds, y, yhat): for every origin of ``rolling_origins``, a forecast
+    of ``horizon`` days from a model fitted on the rows before those held out there, with the
+    actual value of each day (NULL where the series has none).  All origins of all keys are
+    fitted side by side."""
+    both = [*keys, "origin"]
+    train = holdout_split(rolling_origins(series, horizon, keys), horizon, MIN_HISTORY_EXTRA, both)
+    train = train.where("split = 'train'").select(*both, "ds", "y").checkpoint(eager=True)
+    fitted = fit_model(forecast_features(train, both), model, both, **model_params)
+    ahead = recursive_forecast(fitted, train, horizon, both)
+    return ahead.join(series.select(*keys, "ds", "y"), [*keys, "ds"], "left").select(*both, "step", "ds", "y", "yhat")
+
+
 def forecast_accuracy(evaluation: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """Per key: rows kept (y and yhat finite), RMSE, MAPE (rows with y != 0), sMAPE (rows
     where y and yhat are not both 0) and WAPE, each NULL when no row qualifies or its
@@ -200,6 +220,24 @@ def forecast_accuracy(evaluation: DataFrame, keys: Sequence[str] = METER) -> Dat
     return g
 
 
+def compare_models(evaluations: dict[str, DataFrame], keys: Sequence[str] = METER) -> DataFrame:
+    """Per key: the accuracy of each named evaluation (keys, ds, y, yhat) as
+    ``<name>_rmse`` and ``<name>_wape``, ``n_eval`` and ``best_model``, the name with the
+    lowest RMSE; the first one when they are equal or unknown."""
+    keys, names = list(keys), list(evaluations)
+    found = None
+    for name, rows in evaluations.items():
+        own = forecast_accuracy(rows, keys).select(
+            *keys, F.col("n").alias("n_eval"), F.col("rmse").alias(f"{name}_rmse"), F.col("wape").alias(f"{name}_wape")
+        )
+        found = own if found is None else found.join(own.drop("n_eval"), keys)
+    best = F.lit(names[0])
+    for i, name in enumerate(names[1:], 1):
+        lower = [F.col(f"{name}_rmse") < F.col(f"{other}_rmse") for other in names[:i]]
+        best = F.when(reduce(and_, lower), name).otherwise(best)
+    return found.withColumn("best_model", best)
+
+
 def attach_predictions(actuals: DataFrame, preds: DataFrame, keys: Sequence[str] = METER) -> DataFrame:
     """Actual rows with the prediction of the same day (NULL where none)."""
     return actuals.join(preds.select(*keys, "ds", "yhat"), [*keys, "ds"], "left")

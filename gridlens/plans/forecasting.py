@@ -1,8 +1,7 @@
 """Forecasting jobs over the daily series of every meter.
 
-The jobs forecast with the kernel regression, which fits all meters side by side in one
-pass.  Pass ``model="boosted_trees"`` for the boosted trees; their 2000 rounds follow one
-another, so a fit takes many minutes whatever the number of machines.
+The jobs forecast with the kernel regression, which takes about a second a meter.  Pass
+``model="boosted_trees"`` for the boosted trees, which take about twenty.
 """
 
 from __future__ import annotations
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features as feat
 from gridlens.operators import forecast as fc
-from gridlens.operators.models import KernelRegressionModel, fit_model, score_features
+from gridlens.operators.models import MeterModels, fit_model, score_features
 from gridlens.operators.rollups import daily_rollup
 from gridlens.plans.common import load_prepared
-from gridlens.session import work_path
+from gridlens.session import materialize, work_path
 
 DEFAULT_MODEL = "kernel_regression"
 
@@ -86,11 +85,10 @@ def run_score_features(spark: SparkSession, data_dir: str, model: str = DEFAULT_
 
 def run_recursive_forecast(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params) -> DataFrame:
     """Per meter: 14 recursive steps past its last day from a model fitted on the whole
-    series.  With the kernel regression, a meter of 28 days, none of which can be learned
-    from, is forecast at its mean."""
+    series.  A meter of 28 days, none of which can be learned from, is forecast at its mean."""
     series = load_series(spark, data_dir)
     m = fit_model(feat.forecast_features(series), model, **params)
-    if isinstance(m, KernelRegressionModel):
+    if isinstance(m, MeterModels):
         m = m.including(series)
     return fc.recursive_forecast(m, series, fc.DEFAULT_HORIZON)
 
@@ -143,6 +141,45 @@ def run_forecast_timeline(
     return fc.forecast_timeline(series, ev, fut)
 
 
+def run_rolling_origin_accuracy(
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, **params
+) -> DataFrame:
+    """Per meter and lead time of 1 to 14 days: accuracy over forecasts started every 14 days
+    of the meter's history.  The forecasts are written beside the actual values."""
+    rows = fc.rolling_origin_forecasts(load_series(spark, data_dir), fc.DEFAULT_HORIZON, model, **params)
+    return fc.forecast_accuracy(materialize(rows, "rolling-origins"), ["meter_id", "step"])
+
+
+def run_choose_forecast_model(
+    spark: SparkSession, data_dir: str, models: tuple[str, str] = ("boosted_trees", "kernel_regression"), **params
+) -> DataFrame:
+    """Both models forecast each meter's held-out days; the better one is fitted again on all
+    days and forecasts the next 14.  Writes both evaluations, the forecasts and the chosen
+    models.  ``params`` holds settings by model."""
+    series = load_series(spark, data_dir)
+    short = {"boosted_trees": "trees", "kernel_regression": "kernel"}
+    held_out = {
+        name: materialize(fc.walk_forward_forecast(series, fc.DEFAULT_HORIZON, name, **params.get(name, {})), f"evaluation-{name}")
+        for name in models
+    }
+    compared = materialize(
+        fc.compare_models({short[name]: rows for name, rows in held_out.items()})
+        .replace({v: k for k, v in short.items()}, subset=["best_model"]),
+        "model-choice",
+    )
+    ahead = None
+    for name in models:
+        own = series.join(compared.where(F.col("best_model") == name).select("meter_id"), "meter_id", "left_semi")
+        fitted: list = []
+        rows = fc.future_forecast(own, fc.DEFAULT_HORIZON, name, fitted=fitted, **params.get(name, {}))
+        fitted[0][1].save(work_path(spark, f"chosen-{name}"))
+        ahead = rows if ahead is None else ahead.unionByName(rows)
+    total = materialize(ahead, "chosen-forecast").groupBy("meter_id").agg(F.sum("yhat").alias("next_kwh"))
+    return compared.join(total, "meter_id", "left").select(
+        "meter_id", "n_eval", "trees_rmse", "trees_wape", "kernel_rmse", "kernel_wape", "best_model", "next_kwh"
+    )
+
+
 def forecast_report(
     series: DataFrame,
     model: str = DEFAULT_MODEL,

@@ -93,7 +93,7 @@ def seasonal(spark, days=365):
     return spark.createDataFrame(rows, "meter_id string, ds date, y double")
 
 
-@pytest.mark.parametrize("fit", [lambda f: fit_boosted_trees(f, max_iter=10), fit_kernel_regression])
+@pytest.mark.parametrize("fit", [lambda f: fit_boosted_trees(f, rounds=10), fit_kernel_regression])
 def test_models_beat_the_mean(spark, fit):
     f = feat.forecast_features(seasonal(spark))
     model = fit(f)
@@ -123,3 +123,25 @@ def test_standardize_round_trip(spark):
     z = standardize(f, sc).select("meter_id", "ds", "y", F.col("z__y").alias("zhat"))
     back = to_original_units(z, sc).toPandas()
     assert np.allclose(back["yhat"], back["y"])
+
+
+class Stepwise(DailyModel):
+    """Scores with the given models, one step for all meters at a time."""
+
+    def __init__(self, models):
+        super().__init__(models.scaling, models.keys)
+        self.models = models
+
+    def predict(self, features, keep=()):
+        return self.models.predict(features, keep)
+
+
+@pytest.mark.parametrize("fit", [lambda f: fit_boosted_trees(f, rounds=20), fit_kernel_regression])
+def test_one_pass_forecast_equals_single_steps(spark, fit):
+    series = seasonal(spark, 120)
+    model = fit(feat.forecast_features(series))
+    one = fc.recursive_forecast(model, series, 5).orderBy("meter_id", "step").toPandas()
+    many = fc.recursive_forecast(Stepwise(model), series, 5).orderBy("meter_id", "step").toPandas()
+    assert len(one) == 15
+    assert (one[["meter_id", "step", "ds"]] == many[["meter_id", "step", "ds"]]).all(axis=None)
+    assert np.allclose(one["yhat"], many["yhat"], rtol=1e-9)
