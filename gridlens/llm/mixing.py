@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridlens.session import materialize
 
@@ -129,7 +129,7 @@ def fit_mix(
             lower.tolist(), upper.tolist(), tilt.tolist(),
         ))
         plan += rows
-        got = apply_mix(sized, spark.createDataFrame(rows, PLAN)).groupBy("source").agg(
+        got = apply_mix(sized, spark.createDataFrame(rows, PLAN), F.col("size")).where("target is not null").groupBy("source").agg(
             F.sum(F.col("copies") * F.col("size")), F.sum("size")).collect()
         at = {name: i for i, name in enumerate(names)}
         for name, words, size in got:
@@ -139,21 +139,25 @@ def fit_mix(
     return spark.createDataFrame(plan, PLAN)
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, source, and size or text) with the columns size, source_size, target
-    and copies (0, 1 or 2) by a plan of ``fit_mix``.
+def apply_mix(docs: DataFrame, plan: DataFrame, words: Column | None = None) -> DataFrame:
+    """``docs`` (doc_id, source, text) with the columns size, source_size, target and copies
+    (0, 1 or 2) by a plan of ``fit_mix``; other columns of these names are replaced.
 
-    Documents without words get no copy.  The copies depend only on doc_id, size and source,
-    so runs agree and repeated rows fare alike."""
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", word_count())
+    ``words`` gives the size of a document, by default the number of words in text.  Documents
+    without words get no copy, nor do those of a source the plan doesn't know.  The copies
+    depend only on doc_id, size and source, so runs agree and repeated rows fare alike; so do
+    all rows without doc_id that have the same size and source."""
+    docs = docs.withColumn("_size", word_count() if words is None else words).drop("size", "source_size", "target", "copies")
+    own = F.broadcast(plan.select(F.struct("*").alias("_plan")))
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(11)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rate = _rate(F.col("_tilt"), F.col("size") / F.col("_unit"))
-    fits = _source_key().eqNullSafe(F.col("_source")) & (F.col("size") > F.col("_lower")) & (F.col("size") <= F.col("_upper"))
+    rate = _rate(F.col("_plan._tilt"), F.col("_size") / F.col("_plan._unit"))
+    fits = _source_key().eqNullSafe(F.col("_plan._source")) & (F.col("_size") > F.col("_plan._lower")) & (F.col("_size") <= F.col("_plan._upper"))
+    none = (F.col("_size") == 0) | F.col("_plan").isNull()
     return (
-        docs.join(F.broadcast(plan), fits)
-        .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(F.floor(rate + chance)).cast("int"))
-        .drop("_source", "_unit", "_lower", "_upper", "_tilt")
+        docs.join(own, fits, "left")
+        .withColumn("copies", F.when(none, 0).otherwise(F.floor(rate + chance)).cast("int"))
+        .withColumns({"size": F.col("_size"), "source_size": F.col("_plan.source_size"), "target": F.col("_plan.target")})
+        .drop("_size", "_plan")
     )
 
 
@@ -161,6 +165,6 @@ def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     sized = docs.select("doc_id", "source", word_count().alias("size"))
-    return apply_mix(sized, fit_mix(docs)).select(
+    return apply_mix(sized, fit_mix(docs), F.col("size")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

@@ -291,15 +291,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     weights = spark.sparkContext.broadcast(shingle_weights(docs))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("bands array<long>, shingles long, weight double")
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = _lower(batch.pop("text"))
+            texts = _lower(batch)
             signed = [row for part in chunks(texts) for row in signatures(texts[part], weights.value)]
-            yield batch.assign(bands=[r[0] for r in signed], shingles=[r[1] for r in signed], weight=[r[2] for r in signed])
+            yield pd.DataFrame(signed, columns=["bands", "shingles", "weight"])
 
+    # Declared nondeterministic, so that Spark doesn't repeat the call for each field.
     signed = materialize(
-        docs.select("doc_id", text_key().alias("key"), "text")
-        .mapInPandas(sign, "doc_id long, key binary, bands array<long>, shingles long, weight double"),
+        docs.select("doc_id", text_key().alias("key"), sign.asNondeterministic()("text").alias("s")).select("doc_id", "key", "s.*"),
         "signatures",
     )
     nodes = signed.groupBy("key").agg(

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from gridlens.llm.text_arrays import chunks
@@ -138,22 +138,23 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(_model_path(model)))
 
-    kept = docs.drop("ids", "restored")
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = shared.value
         for batch in batches:
-            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
+            texts = [t if isinstance(t, str) else "" for t in batch]
             for part in chunks(texts):
                 ids, restored = [], []
                 for text in texts[part]:
                     found = pieces.encode(text)
                     restored.append(pieces.decode(found) == text)
                     ids.append(np.array(found, np.int32))
-                yield batch.iloc[part].assign(ids=ids, restored=restored)
+                yield pd.DataFrame({"ids": ids, "restored": restored})
 
-    schema = T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
-    return kept.mapInPandas(encode, schema)
+    # Declared nondeterministic, so that Spark doesn't repeat the call for each field.
+    kept = docs.drop("ids", "restored")
+    return kept.withColumn("_encoded", encode.asNondeterministic()("text")).select(
+        *[F.col(f"`{c}`") for c in kept.columns], "_encoded.ids", "_encoded.restored")
 
 
 def decode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:

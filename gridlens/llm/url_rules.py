@@ -28,7 +28,6 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 DEFAULT_VERDICT = "allow"
-MAX_KEYS = 50_000_000  # of one cascade level; at 2 bytes a key this bounds what is broadcast
 
 
 def url_host(url: str = "url") -> Column:
@@ -76,8 +75,10 @@ def _pairs(values) -> np.ndarray:
     return np.array([list(v) for v in values], np.int64).reshape(-1, 2).view(np.uint64)
 
 
-def _rows(keys: np.ndarray) -> set[bytes]:
-    return {row.tobytes() for row in keys}
+def _without(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The rows of ``keys`` that aren't in ``others``."""
+    own = pd.DataFrame(others).drop_duplicates().assign(known=True)
+    return keys[pd.DataFrame(keys).merge(own, "left", [0, 1])["known"].isna().to_numpy()]
 
 
 class FilterCascade:
@@ -87,7 +88,8 @@ class FilterCascade:
         """``listed`` holds two hashes a key, ``universe`` has them in a column ``key``.
 
         The first filter is made so strict that it lets through about as many keys of the
-        universe as are listed, so all levels are small whatever the size of the corpus."""
+        universe as are listed, so all levels are in proportion to the rules, which the caller
+        holds in memory anyway, whatever the size of the corpus."""
         spark = universe.sparkSession
         self.levels: list[BloomFilter] = []
         if not len(listed):
@@ -106,11 +108,8 @@ class FilterCascade:
                     yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
         through = universe.select("key").mapInPandas(passing, "a long, b long").distinct()
-        found = through.limit(MAX_KEYS + 1).toPandas().to_numpy(np.int64).reshape(-1, 2).view(np.uint64)
-        if max(len(found), len(listed)) > MAX_KEYS:
-            raise ValueError(f"the rules make a filter level of more than {MAX_KEYS} keys")
-        own = _rows(listed)
-        inside, outside = listed, found[[row.tobytes() not in own for row in found]] if len(found) else found
+        found = through.toPandas().to_numpy(np.int64).reshape(-1, 2).view(np.uint64)
+        inside, outside = listed, _without(found, listed)
         while len(outside):
             level = BloomFilter.of(outside, 0.5, len(self.levels))
             self.levels.append(level)
