@@ -16,10 +16,16 @@ from gridlens.llm.pieces import encode_documents
 from gridlens.session import materialize, work_path
 
 
+def _carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns an operator needs beside the whole row, so that what it adds can't take the
+    place of a column of the documents."""
+    return docs.select(F.struct("*").alias("_row"), *needed)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose letters are at least half in one known language."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where("lang_pred != 'und' and lang_score >= 0.5").select(*docs.columns)
+    found = identify_languages(_carried(docs, "text"), fit_languages(docs))
+    return found.where("lang_pred != 'und' and lang_score >= 0.5").select("_row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    mixed = apply_mix(docs, fit_mix(docs)).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    mixed = apply_mix(_carried(docs, "doc_id", "source", "text"), fit_mix(docs)).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
