@@ -86,3 +86,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
         return F.lit(str(value) if isinstance(value, datetime) else value)
 
     return left.withColumns({f.name: literal(values.get(f.name)).cast(f.dataType) for f in right.schema.fields})
+
+
+def stripped(text: Column) -> Column:
+    """``text`` without white space around it."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.prepare import prepare_readings
-from gridlens.session import materialize, shared_path, shuffle_partitions
+from gridlens.session import folder_path, materialize, shared_path, shuffle_partitions
 from gridlens.sources import tables
-from gridlens.sources.readings import current_readings, quarantined_readings
+from gridlens.sources.current_table import CurrentTable
 
-
-# Part of the key under which merged readings are kept; raise it when the merge changes.
-MERGE_VERSION = 1
+# Part of the key under which derived tables are kept; raise it when they change.
+DERIVED_VERSION = 2
 DAY_SPLITS = 32
 
 
@@ -26,7 +25,7 @@ def _landed_state(spark: SparkSession, *paths: str) -> str:
     """Names the present files of some tables: any new, changed or removed file changes it.
     Only the folder listings are read, not the files."""
     mark = F.xxhash64("path", "length", "modificationTime")
-    parts = [MERGE_VERSION]
+    parts = [DERIVED_VERSION]
     for path in paths:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         parts += files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
@@ -53,19 +52,10 @@ def _kept(
 
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current readings merged from all landed batches of ``data_dir``.
-
-    The merged table is kept next to the rows whose time doesn't parse (``quarantine``),
-    and all jobs read it from there.
-    """
-
-    def write(path: str) -> None:
-        raw = tables.interval_readings(spark, data_dir)
-        quarantined_readings(raw).write.parquet(f"{path}/quarantine")
-        current_readings(raw).write.parquet(f"{path}/rows")
-
-    state = _landed_state(spark, tables.table_path(data_dir, "interval_readings"))
-    return _kept(spark, "current", state, write, lambda path: spark.read.parquet(f"{path}/rows"))
+    """Current readings merged from all landed batches of ``data_dir``: the shared table,
+    after merging the files that have landed since the last job."""
+    table = CurrentTable(spark, folder_path(spark, "current", data_dir))
+    return table.refresh(tables.table_path(data_dir, "interval_readings"))
 
 
 def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,22 +63,36 @@ def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_readings(load_current(spark, data_dir))
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Writes readings to ``path``, partitioned by the columns ``by``, one of which is
-    ``ds``, with rows in order of meter and time.  A day's rows of a partition are spread
-    over up to ``DAY_SPLITS`` files by meter, so no task takes a whole fleet's day."""
+def _folder_value(column: str) -> Column:
+    """A text as the name of a partition, for which an empty one would be null: texts of
+    nothing but tildes get one more."""
+    return F.when(F.col(column).rlike("^~*$"), F.concat(column, F.lit("~"))).otherwise(F.col(column))
+
+
+def _own_value(column: str) -> Column:
+    return F.when(F.col(column).rlike("^~+$"), F.substring(column, 2, 1 << 30)).otherwise(F.col(column)).alias(column)
+
+
+def write_partitioned(df: DataFrame, path: str, by: str) -> None:
+    """Writes readings to ``path``, partitioned by the text column ``by`` and ``ds``, with
+    rows in order of meter and time.  A day's rows of a partition are spread over up to
+    ``DAY_SPLITS`` files by meter, so no task takes a whole fleet's day."""
     split = F.pmod(F.xxhash64("meter_id"), F.lit(DAY_SPLITS))
     tasks = shuffle_partitions(df.sparkSession)  # given, as small partitions take long to write one by one
-    df.repartition(tasks, *by, split).sortWithinPartitions(*by, "meter_id", "ts").write.partitionBy(*by).parquet(path)
+    (
+        df.repartition(tasks, by, "ds", split).sortWithinPartitions(by, "ds", "meter_id", "ts")
+        .withColumn(by, _folder_value(by)).write.partitionBy(by, "ds").parquet(path)
+    )
 
 
-def kept_readings(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, by: Sequence[str], *inputs: str) -> DataFrame:
+def kept_readings(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, by: str, *inputs: str) -> DataFrame:
     """``rows``, derived from the tables ``inputs`` of ``data_dir``, kept as a table that is
-    partitioned by the columns ``by``."""
+    partitioned by the text column ``by`` and by date."""
     state = _landed_state(spark, *[tables.table_path(data_dir, t) for t in inputs])
+    own = [_own_value(c) if c == by else F.col(c) for c in rows.columns]
     return _kept(
         spark, name, state, lambda path: write_partitioned(rows, path, by),
-        lambda path: spark.read.schema(rows.schema).parquet(path).select(*rows.columns),
+        lambda path: spark.read.schema(rows.schema).parquet(path).select(*own),
     )
 
 
@@ -133,8 +137,3 @@ def update_daily(daily: DataFrame, path: str) -> DataFrame:
         .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("ds").parquet(path)
     )
     return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
-
-
-def daily_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the daily table of ``data_dir`` is kept."""
-    return shared_path(spark, f"daily-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:12]}")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import prepare as prep_ops
 from gridlens.operators import profiling, quality, ranking, rollups
-from gridlens.plans.common import daily_path, kept_readings, load_current, load_prepared, update_daily
+from gridlens.plans.common import kept_readings, load_current, load_prepared, update_daily
 from gridlens.sources import tables
-from gridlens.session import materialize, work_path
+from gridlens.session import folder_path, materialize, work_path
 
 
 def run_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def run_prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings with calendar fields, power, PF, intensity and apparent power; kept
     as a table partitioned by meter and date."""
     prepared = load_prepared(spark, data_dir)
-    return kept_readings(spark, data_dir, "prepared", prepared, ["meter_id", "ds"], "interval_readings")
+    return kept_readings(spark, data_dir, "prepared", prepared, "meter_id", "interval_readings")
 
 
 def run_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def run_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and day: energy, CO2, mean PF and mean intensity; kept as a table
     partitioned by date, of which only the days that changed are replaced."""
-    return update_daily(rollups.daily_rollup(load_prepared(spark, data_dir)), daily_path(spark, data_dir))
+    return update_daily(rollups.daily_rollup(load_prepared(spark, data_dir)), folder_path(spark, "daily", data_dir))
 
 
 def run_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

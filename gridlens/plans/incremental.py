@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import work_path
+from gridlens.session import folder_path
 from gridlens.sources import tables
 from gridlens.sources.store import ReadingStore, apply_batches
 
@@ -41,9 +41,9 @@ def arrival_rounds(raw: DataFrame, shares: tuple[float, ...] = (0.9,)) -> list[D
 
 
 def run_incremental_meter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds a store from the earlier deliveries, then refreshes it with the latest
-    ones; returns the maintained daily rollup."""
-    store = ReadingStore(work_path(spark, "store"))
+    """Refreshes the store kept for ``data_dir`` with the deliveries it lacks and returns the
+    maintained daily rollup.  The first run applies the earlier deliveries, then the latest."""
+    store = ReadingStore(folder_path(spark, "store", data_dir))
     raw = tables.interval_readings(spark, data_dir)
     for part in arrival_rounds(raw):
         refresh(spark, store, part)

@@ -61,6 +61,11 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/gridlens-{name}"
 
 
+def folder_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the table ``name`` kept for the input folder ``data_dir`` lies, for all sessions."""
+    return shared_path(spark, f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:12]}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

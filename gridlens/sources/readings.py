@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.columns import finite_or_null, parse_ntz
+from gridlens.functions.columns import finite_or_null, parse_ntz, stripped
 from gridlens.sources.tables import MEASURES
 
 CURRENT_COLUMNS = [
@@ -54,7 +54,7 @@ PRECEDENCE = [
 def parsed_ts(raw_ts: Column | str = "raw_ts") -> Column:
     """Reading time: the trimmed text as ``yyyy-MM-dd HH:mm:ss``, NULL when it fails."""
     c = F.col(raw_ts) if isinstance(raw_ts, str) else raw_ts
-    return parse_ntz(F.trim(c))
+    return parse_ntz(stripped(c))
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.columns import parse_ntz
+from gridlens.functions.columns import parse_ntz, stripped
 from gridlens.session import shuffle_partitions
 
 # Header names accepted for each required column, first match wins.
@@ -345,7 +345,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def parse_timestamps(df: DataFrame, formats: list[str] | None = None) -> DataFrame:
     """Adds ``ts`` parsed from the trimmed ``raw_ts`` with the first of ``formats`` that
     fits (ISO with or without seconds by default) and drops rows where none fits."""
-    t = F.trim(F.col("raw_ts").cast("string"))
+    t = stripped(F.col("raw_ts").cast("string"))
     ts = F.coalesce(*[parse_ntz(t, f) for f in (formats or DEFAULT_TIME_PATTERNS)])
     return df.withColumn("ts", ts).filter(F.col("ts").isNotNull())
 

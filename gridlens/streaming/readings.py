@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.session import work_path
+from gridlens.session import folder_path
 from gridlens.sources import tables
 from gridlens.sources.store import ReadingStore, apply_batches
 
@@ -34,7 +34,7 @@ def start_reading_stream(
     ``available_now`` processes what is there and stops (a scheduled run); otherwise
     the query keeps running and picks up new files as they land.
     """
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,11 +49,11 @@ def start_reading_stream(
 
 
 def _run(spark: SparkSession, data_dir: str, name: str) -> ReadingStore:
-    root = work_path(spark, name)
+    """Consumes what has landed since the last run, whose store and checkpoint are kept."""
+    root = folder_path(spark, name, data_dir)
     store = ReadingStore(f"{root}/store")
-    query = start_reading_stream(
-        spark, data_dir, store, f"{root}/checkpoint", file_glob=tables.table_path("", "interval_readings").lstrip("/")
-    )
+    # Written as a pattern, the path may be that of a single file as well as a folder.
+    query = start_reading_stream(spark, tables.table_path(data_dir, "{interval_readings}"), store, f"{root}/checkpoint")
     query.awaitTermination()
     return store
 

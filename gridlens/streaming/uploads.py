@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.session import materialize, work_path
+from gridlens.session import folder_path, materialize
 from gridlens.sources import tables
 from gridlens.sources.uploads import UPLOAD_ROW_COLUMNS, parsed_upload_lines, upload_validation
 
@@ -45,7 +45,7 @@ def start_upload_stream(
 ) -> StreamingQuery:
     """Starts a stream of the upload files matching ``file_glob`` in ``source_dir`` into
     ``out_dir``."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda b, _: ingest_upload_batch(b, out_dir)).option(
         "checkpointLocation", checkpoint
@@ -55,10 +55,11 @@ def start_upload_stream(
 
 
 def run_stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the uploads of a folder and returns the ingested reading rows."""
-    root = work_path(spark, "stream-uploads")
-    glob = tables.table_path("", "csv_uploads").lstrip("/")
-    q = start_upload_stream(spark, data_dir, f"{root}/out", f"{root}/checkpoint", file_glob=glob)
+    """Streams the uploads of a folder that have arrived since the last run, and returns the
+    reading rows of all."""
+    root = folder_path(spark, "stream-uploads", data_dir)
+    # Written as a pattern, the path may be that of a single file as well as a folder.
+    q = start_upload_stream(spark, tables.table_path(data_dir, "{csv_uploads}"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     cols = [
         "upload_id", "line_no", "meter_id", "ts", "kwh", "co2_t", "kvarh_lag", "kvarh_lead",
