@@ -11,10 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.backfill import backfill_from_uploads, with_backfill
 from gridlens.operators.prepare import prepare_readings
 from gridlens.session import folder_path, materialize, shared_path, shuffle_partitions
 from gridlens.sources import tables
 from gridlens.sources.current_table import CurrentTable
+from gridlens.sources.uploads import ingest_csv_uploads
 
 # Part of the key under which derived tables are kept; raise it when they change.
 DERIVED_VERSION = 2
@@ -58,9 +60,19 @@ def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.refresh(tables.table_path(data_dir, "interval_readings"))
 
 
-def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared readings (derived columns) over the current readings of ``data_dir``."""
-    return prepare_readings(load_current(spark, data_dir))
+def load_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of days that a meter never delivered, taken from its uploaded exports."""
+    files = tables.csv_uploads(spark, data_dir)
+    return backfill_from_uploads(load_current(spark, data_dir), ingest_csv_uploads(files), files)
+
+
+def load_prepared(spark: SparkSession, data_dir: str, fill_from_uploads: bool = False) -> DataFrame:
+    """Prepared readings (derived columns) over the current readings of ``data_dir``, with
+    ``fill_from_uploads`` together with those that were only uploaded."""
+    current = load_current(spark, data_dir)
+    if fill_from_uploads:
+        current = with_backfill(current, materialize(load_filled(spark, data_dir), "filled"))
+    return prepare_readings(current)
 
 
 def _folder_value(column: str) -> Column:

@@ -6,18 +6,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import backfill, profiling, ranking, rollups
+from gridlens.operators import profiling, ranking, rollups
 from gridlens.operators.prepare import prepare_readings
-from gridlens.plans.common import load_current
+from gridlens.plans.common import load_filled
 from gridlens.plans.whatif import whatif_figures
-from gridlens.session import materialize, work_path
+from gridlens.session import folder_path, materialize, work_path
 from gridlens.sources import tables, uploads
-from gridlens.streaming.uploads import ingest_upload_batch
+from gridlens.streaming.uploads import ingest_upload_batch, landed_rows
 
 
 def run_ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed reading rows of every uploaded CSV."""
-    return uploads.ingest_csv_uploads(tables.csv_uploads(spark, data_dir))
+    """Typed reading rows of every uploaded CSV.  Uploads not seen before are landed first:
+    rows, checks, rejected files and unusable lines are kept for ``data_dir``."""
+    files = tables.csv_uploads(spark, data_dir)
+    kept = folder_path(spark, "uploads", data_dir)
+    land_uploads(spark, files, kept)
+    return landed_rows(spark, kept).join(files.select("upload_id"), "upload_id", "left_semi")
 
 
 def run_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +39,15 @@ def land_uploads(spark: SparkSession, new_uploads: DataFrame, out_dir: str) -> i
     by upload), validation rows, rejected uploads and quarantined lines.  Uploads already
     present in the validation table are skipped, so a rerun after a stop neither loses nor
     repeats an upload.  Returns the number of uploads landed."""
+    first = False
     try:
         done = spark.read.parquet(f"{out_dir.rstrip('/')}/validation").select("upload_id")
         new_uploads = new_uploads.join(done, "upload_id", "left_anti")
     except AnalysisException:
-        pass
+        first = True  # even without uploads the tables are written
     todo = new_uploads.checkpoint(eager=True)
     n = todo.count()
-    if n:
+    if n or first:
         ingest_upload_batch(todo, out_dir)
     return n
 
@@ -100,6 +105,6 @@ def run_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_backfill_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of undelivered days taken from uploads.  They are derived anew from the
-    current readings, so a day that is delivered later drops out by itself."""
-    files = tables.csv_uploads(spark, data_dir)
-    return backfill.backfill_from_uploads(load_current(spark, data_dir), uploads.ingest_csv_uploads(files), files)
+    current readings, so a day that is delivered later drops out by itself.  The analytics
+    take them in on request, see ``load_prepared``."""
+    return load_filled(spark, data_dir)

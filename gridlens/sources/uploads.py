@@ -45,20 +45,11 @@ MISSING_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-UPLOAD_ROW_COLUMNS = [
-    "upload_id",
-    "line_no",
-    "meter_id",
-    "ts",
-    "kwh",
-    "co2_t",
-    "kvarh_lag",
-    "kvarh_lead",
-    "pf_lag",
-    "pf_lead",
-    "week_status",
-    "load_type",
-]
+UPLOAD_ROW_SCHEMA = (
+    "upload_id long, line_no int, meter_id string, ts timestamp_ntz, kwh double, co2_t double, kvarh_lag double, "
+    "kvarh_lead double, pf_lag double, pf_lead double, week_status string, load_type string"
+)
+UPLOAD_ROW_COLUMNS = [part.split()[0] for part in UPLOAD_ROW_SCHEMA.split(", ")]
 
 
 def split_fields(line: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.session import folder_path, materialize
 from gridlens.sources import tables
-from gridlens.sources.uploads import UPLOAD_ROW_COLUMNS, parsed_upload_lines, upload_validation
+from gridlens.sources.uploads import UPLOAD_ROW_COLUMNS, UPLOAD_ROW_SCHEMA, parsed_upload_lines, upload_validation
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -35,6 +35,11 @@ def ingest_upload_batch(batch: DataFrame, out_dir: str) -> None:
     _write(validation, f"{base}/validation")
 
 
+def landed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reading rows of all uploads written to ``out_dir``."""
+    return spark.read.schema(UPLOAD_ROW_SCHEMA).parquet(f"{out_dir.rstrip('/')}/rows").select(*UPLOAD_ROW_COLUMNS)
+
+
 def start_upload_stream(
     spark: SparkSession,
     source_dir: str,
@@ -61,10 +66,4 @@ def run_stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     # Written as a pattern, the path may be that of a single file as well as a folder.
     q = start_upload_stream(spark, tables.table_path(data_dir, "{csv_uploads}"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
-    cols = [
-        "upload_id", "line_no", "meter_id", "ts", "kwh", "co2_t", "kvarh_lag", "kvarh_lead",
-        "pf_lag", "pf_lead", "week_status", "load_type",
-    ]
-    return spark.read.parquet(f"{root}/out/rows").select(
-        F.col("upload_id").cast("long").alias("upload_id"), *cols[1:]
-    )
+    return landed_rows(spark, f"{root}/out")

@@ -7,13 +7,14 @@ import pytest
 
 from gridlens.operators.backfill import backfill_from_uploads, with_backfill
 from gridlens.operators.prepare import prepare_readings
-from gridlens.operators.rollups import kpi_summary
-from gridlens.plans.common import load_current
-from gridlens.plans.uploads import prepare_uploads, upload_report
+from gridlens.operators.rollups import daily_rollup, kpi_summary
+from gridlens.plans.common import load_current, load_filled, load_prepared
+from gridlens.plans.uploads import prepare_uploads, run_ingest_csv_uploads, upload_report
 from gridlens.sources import tables, uploads
 from gridlens.sources.readings import current_readings
 
 from .frames import assert_frames_match
+from .readings_fixtures import RAW_SCHEMA, raw_rows
 
 HEADER = "date,Usage_kWh,CO2(tCO2),Lagging_Current_Power_Factor"
 
@@ -70,3 +71,25 @@ def test_merged_table_is_shared_until_files_change(spark, small_dir, tmp_path):
     raw.where("batch_id % 2 = 1").write.mode("append").parquet(path)
     after = load_current(spark, str(tmp_path))
     assert after.exceptAll(current_readings(raw)).isEmpty() and after.count() == current_readings(raw).count()
+
+
+def test_ingest_lands_new_uploads_and_rollups_take_in_filled_days(spark, tmp_path):
+    line = "\n2024-01-{} 00:00:00,{},1,90"
+    files = _files(spark, [HEADER + line.format("05", 1) + line.format("06", 2) + "\nnever,1,1,90", "date,Usage_kWh\n2024-01-05 00:00,1\n"])
+    table = f"{tmp_path}/csv_uploads.parquet"
+    files.where("false").write.parquet(table)
+    assert run_ingest_csv_uploads(spark, str(tmp_path)).count() == 0
+    files.coalesce(1).write.mode("append").parquet(table)
+    rows = run_ingest_csv_uploads(spark, str(tmp_path))
+    assert sorted((r["upload_id"], r["line_no"], r["kwh"]) for r in rows.collect()) == [(0, 1, 1.0), (0, 2, 2.0)]
+    kept = rows.inputFiles()[0].split("/rows/")[0]
+    assert spark.read.parquet(f"{kept}/quarantine").count() == 1
+    assert [r["status"] for r in spark.read.parquet(f"{kept}/rejected").collect()] == ["missing_co2"]
+    assert run_ingest_csv_uploads(spark, str(tmp_path)).inputFiles() == rows.inputFiles()
+
+    raw = spark.createDataFrame(raw_rows([("2024-01-05 10:00:00", 7.0, 0.1, 0.0, 0.0, 0.9, 0.9, None)]), RAW_SCHEMA)
+    raw.write.parquet(f"{tmp_path}/interval_readings.parquet")
+    assert load_filled(spark, str(tmp_path)).count() == 1
+    days = lambda **how: sorted((str(r["ds"]), r["kwh"]) for r in daily_rollup(load_prepared(spark, str(tmp_path), **how)).collect())
+    assert days() == [("2024-01-05", 7.0)]
+    assert days(fill_from_uploads=True) == [("2024-01-05", 7.0), ("2024-01-06", 2.0)]
