@@ -227,6 +227,7 @@ def prepare_readings(
     interval_h: float | None = None,
     keys: Sequence[str] = METER,
     keep: Sequence[str] = (),
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Derived columns for every reading: ``keys``, ``keep``, then ``PREPARED_COLUMNS``.
 
@@ -234,10 +235,10 @@ def prepare_readings(
     measures: columns ``meter_id``, ``load_type`` and ``nsm`` may be absent, and an absent
     ``week_status`` is derived from the date.  Each key is a plant of its own; with no keys
     all rows are one plant.  ``interval_h`` overrides the interval inferred from the first
-    two readings.  The whole-plant figures come from one ``meter_profile`` aggregate; the
-    steps then run as one projection.
+    two readings.  The whole-plant figures come from ``profile``, by default one
+    ``meter_profile`` aggregate; the steps then run as one projection.
     """
-    prof = meter_profile(cur, keys).select(*keys, "interval_h", "percent_scale", "uses_derived")
+    prof = (meter_profile(cur, keys) if profile is None else profile).select(*keys, "interval_h", "percent_scale", "uses_derived")
     if interval_h is not None:
         prof = prof.withColumn("interval_h", F.lit(float(interval_h)))
     steps = [

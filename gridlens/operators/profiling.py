@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.columns import join_on_keys
-from gridlens.operators.ordered import approx_quantiles, exact_quantiles, quantile_column_name
+from gridlens.operators.ordered import exact_quantiles, quantile_column_name, quantile_table
 from gridlens.operators.rollups import METER
 
 # Measures and calendar fields of the correlation matrix, in display order.
@@ -124,48 +124,23 @@ def classify_columns(prepared: DataFrame, keys: Sequence[str] = METER) -> DataFr
     return g.select(*keys, F.inline(F.array(*cells)))
 
 
-# Values of a group from which on percentiles are sketched in the approximate summary.
-SKETCH_FROM = 2000
-
-
-def _long_values(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
-    return prepared.select(*keys, F.inline(F.array(*cells)))
-
-
-def _summary(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str], approximate: bool) -> DataFrame:
+def _summary(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
     keys = list(keys)
-    long = _long_values(prepared, cols, keys)
-    gk = [*keys, "column_name"]
-    moments = long.groupBy(*gk).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quant = (approx_quantiles if approximate else exact_quantiles)(long, gk, "value", SUMMARY_PROBS)
-    if approximate:
-        # A sketch returns one of the values, which for few values can lie far from the
-        # interpolated quantile in rank; those groups are small enough to sort.
-        few = moments.where(F.col("n") <= SKETCH_FROM).select(*gk)
-        exact = long.join(few, gk).groupBy(*gk).agg(
-            *[F.percentile("value", F.lit(p)).alias(f"_exact_{i}") for i, p in enumerate(SUMMARY_PROBS)]
-        )
-        quant = quant.join(exact, gk, "left")
-        for i, p in enumerate(SUMMARY_PROBS):
-            quant = quant.withColumn(quantile_column_name(p), F.coalesce(f"_exact_{i}", quantile_column_name(p)))
-    out = moments.join(quant.drop("key_n"), gk, "left")
-    names = ["p05", "p25", "p50", "p75", "p95"]
-    return out.select(
-        *gk,
-        "n",
-        "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-        "min",
-        *[F.col(quantile_column_name(p)).alias(nm) for p, nm in zip(SUMMARY_PROBS, names)],
-        "max",
-    )
+    moments = prepared.groupBy(*keys).agg(*[
+        F.struct(
+            F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(F.col(c).cast("double")).alias("std"),
+            F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
+        ).alias(f"_m{i}") for i, c in enumerate(cols)])
+    both = join_on_keys(moments, quantile_table(prepared, keys, cols, SUMMARY_PROBS, rank_error), keys)
+    cells = []
+    for i, c in enumerate(cols):
+        m, q = F.col(f"_m{i}"), F.col(f"_q{i}")
+        cells.append(F.struct(
+            F.lit(c).alias("column_name"), m["n"].alias("n"), m["mean"].alias("mean"),
+            F.when(m["n"] >= 2, m["std"]).alias("std"), m["min"].alias("min"),
+            *[q[k].alias(f"p{round(100 * p):02d}") for k, p in enumerate(SUMMARY_PROBS)], m["max"].alias("max"),
+        ))
+    return both.select(*keys, F.inline(F.array(*cells)))
 
 
 def numeric_summary(
@@ -173,7 +148,7 @@ def numeric_summary(
 ) -> DataFrame:
     """Per key and numeric column: n, mean, sample std, min, exact p05/p25/p50/p75/p95
     and max over non-NULL values."""
-    return _summary(prepared, cols, keys, approximate=False)
+    return _summary(prepared, cols, keys)
 
 
 def approx_numeric_summary(
@@ -181,7 +156,7 @@ def approx_numeric_summary(
 ) -> DataFrame:
     """As ``numeric_summary`` with percentiles from a bounded sketch (rank error
     below 0.001); n, mean, std and extremes stay exact."""
-    return _summary(prepared, cols, keys, approximate=True)
+    return _summary(prepared, cols, keys, rank_error=0.001)
 
 
 def density_histogram(

@@ -5,10 +5,9 @@ many targets is still a single pass (one set of sums per target).
 
 Load shifting moves a share of the energy of the dirtiest intervals (carbon intensity at
 or above a quantile) into the cleanest intervals, taken in ascending intensity until
-the shifted energy (the budget) is used.  The running energy total in intensity order is
-computed by ``ordered_positions``, which spreads even a single huge key over many tasks.
-The same ordering gives the exact intensity quantiles.  A grid of budgets reuses one
-ordering: every budget is a conditional sum over the running totals.
+the shifted energy (the budget) is used.  Energy is first totalled over ranges of intensity;
+only the range in which a budget runs out is ordered, so neither a huge key nor a grid of
+budgets needs a full sort.
 
 Savings are indicative: "money saved" prices all shifted energy although consumption is
 unchanged, and the line-loss reduction measured on low-PF rows is applied to all energy.
@@ -18,18 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.columns import join_on_keys, sum0
-from gridlens.operators.ordered import (
-    approx_quantiles,
-    exact_quantiles,
-    ordered_positions,
-    quantile_column_name,
-    quantiles_from_positions,
-)
+from gridlens.operators.ordered import exact_quantiles, ordered_positions, quantile_column_name
 from gridlens.operators.rollups import METER, pf_targets, recommend_pf_target
+from gridlens.session import materialize
 
 DEFAULT_TARGET_PF = 0.95
 DEFAULT_LINE_LOSS_PCT = 2.0
@@ -37,6 +31,8 @@ DEFAULT_SHIFT_PCT = 0.10
 DEFAULT_DIRTY_Q = 0.80
 DEFAULT_CLEAN_Q = 0.20
 DEFAULT_COST_PER_KWH = 8.0
+INTENSITY_RANGES = 32
+APPROXIMATE_RANK_ERROR = 0.001
 # Floor of the used-energy denominator of the clean intensity.
 USED_FLOOR = 1e-9
 
@@ -212,32 +208,28 @@ def capacitor_sizing(prepared: DataFrame, meters: DataFrame, q: float = 0.99) ->
 
 
 def usable_intervals(prepared: DataFrame, keys: Sequence[str], tie: Sequence[str]) -> DataFrame:
-    """Rows with an intensity (so kwh > 0), narrowed to what the ordering needs."""
+    """Rows with an intensity (so kwh > 0), narrowed to what load shifting needs and written
+    once, as several passes follow."""
     cols = list(dict.fromkeys([*keys, *tie, "ci", "kwh"]))
-    return (
-        prepared.filter(F.col("ci").isNotNull())
-        .select(*cols)
-        .withColumn("cikwh", F.col("ci") * F.col("kwh"))
-    )
+    rows = prepared.filter(F.col("ci").isNotNull()).select(*cols)
+    return materialize(rows, "usable").withColumn("cikwh", F.col("ci") * F.col("kwh"))
 
 
-def intensity_order(prepared: DataFrame, keys: Sequence[str], tie: Sequence[str]) -> DataFrame:
-    """Usable rows with ``pos`` in ascending (ci, *tie) order within keys, ``key_n`` and
-    running totals ``run_kwh`` and ``run_cikwh``."""
-    usable = usable_intervals(prepared, keys, tie)
-    return ordered_positions(usable, keys, ["ci", *tie], running=["kwh", "cikwh"], keep=True)
+def _thresholds(usable: DataFrame, keys: Sequence[str], probs: Sequence[float], approximate: bool = False) -> DataFrame:
+    found = exact_quantiles(usable, keys, "ci", list(dict.fromkeys(probs)), APPROXIMATE_RANK_ERROR if approximate else 0.0)
+    return materialize(found.drop("key_n"), "thresholds")
 
 
 def _pools(
-    ordered: DataFrame, keys: Sequence[str], thresholds: DataFrame, dirty_qs: Sequence[float], clean_q: float
+    usable: DataFrame, keys: Sequence[str], thresholds: DataFrame, dirty_qs: Sequence[float], clean_q: float
 ) -> DataFrame:
     """Per key and dirty quantile index i: n_dirty_i, dirty_kwh_i, dirty_ci_i, plus
-    clean_kwh, n_usable and the ci of the first row in order."""
-    r = join_on_keys(ordered, thresholds.drop("key_n"), keys)
+    clean_kwh, n_usable and the lowest ci."""
+    r = join_on_keys(usable, thresholds, keys)
     ci = F.col("ci")
     aggs = [
-        F.max("key_n").alias("n_usable"),
-        F.max(F.when(F.col("pos") == 1, ci)).alias("_first_ci"),
+        F.count(ci).alias("n_usable"),
+        F.min(ci).alias("_first_ci"),
         F.sum(F.when(ci <= F.col(quantile_column_name(clean_q)), F.col("kwh"))).alias("clean_kwh"),
     ]
     for i, q in enumerate(dirty_qs):
@@ -247,20 +239,59 @@ def _pools(
             F.sum(F.when(dirty, F.col("kwh"))).alias(f"dirty_kwh_{i}"),
             F.sum(F.when(dirty, F.col("cikwh"))).alias(f"_dirty_cikwh_{i}"),
         ]
-    g = r.groupBy(*keys).agg(*aggs)
+    g = r.groupBy(*keys).agg(*aggs).where("n_usable > 0")
     for i in range(len(dirty_qs)):
         g = g.withColumn(
             f"dirty_ci_{i}", F.col(f"_dirty_cikwh_{i}") / F.greatest(F.col(f"dirty_kwh_{i}"), F.lit(USED_FLOOR))
         )
-    return join_on_keys(g, thresholds.drop("key_n"), keys)
+    return materialize(join_on_keys(g, thresholds, keys), "pools")
+
+
+def _by_range(usable: DataFrame, keys: Sequence[str], budgets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``usable`` with the number ``_range`` of the key's intensity range each row is in, and
+    per key and budget ``_b<j>``: the range ``_at<j>`` in which it runs out (NULL if it doesn't)
+    and the rows, energy and CO2 of the ranges before, ``_n<j>``, ``_k<j>`` and ``_c<j>``."""
+    shares = [k / INTENSITY_RANGES for k in range(1, INTENSITY_RANGES)]
+    edges = usable.groupBy(*keys).agg(F.percentile_approx("ci", shares, 1000).alias("_edges"))
+    ranged = join_on_keys(usable, materialize(edges, "edges"), keys)
+    ranged = ranged.withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col("ci")))).drop("_edges")
+    totals = ranged.groupBy(*keys, "_range").agg(F.count("ci").alias("n"), F.sum("kwh").alias("k"), F.sum("cikwh").alias("c"))
+    order = Window.partitionBy(*keys or [F.lit(1)]).orderBy("_range")
+    summed = join_on_keys(totals.withColumn("_upto", F.sum("k").over(order)), budgets, keys)
+    aggs = []
+    for j in range(sum(c.startswith("_b") for c in budgets.columns)):
+        fits = F.col("_upto") <= F.col(f"_b{j}")
+        aggs += [F.max(f"_b{j}").alias(f"_b{j}"), F.min(F.when(~fits, F.col("_range"))).alias(f"_at{j}")]
+        aggs += [F.coalesce(F.sum(F.when(fits, F.col(c))), F.lit(0)).alias(f"_{c}{j}") for c in "nkc"]
+    return ranged, materialize(summed.groupBy(*keys).agg(*aggs), "ranges")
 
 
-def _thresholds(
-    ordered: DataFrame, prepared: DataFrame, keys: Sequence[str], probs: Sequence[float], approximate: bool
-) -> DataFrame:
-    if approximate:
-        return approx_quantiles(prepared.filter(F.col("ci").isNotNull()), keys, "ci", probs)
-    return quantiles_from_positions(ordered, keys, "ci", probs)
+def _allocated(usable: DataFrame, keys: Sequence[str], budgets: DataFrame) -> DataFrame:
+    """Per key and budget ``_b<j>``: rows, energy and CO2 of the cleanest intervals that fit in
+    it, ``_nu<j>``, ``_uk<j>`` and ``_uc<j>``."""
+    keys = list(keys)
+    ranged, limits = _by_range(usable, keys, budgets)
+    numbers = range(sum(c.startswith("_b") for c in budgets.columns))
+    last = F.array_compact(F.array(*[F.col(f"_at{j}") for j in numbers]))
+    # The ranges in which budgets run out, as rows: joined by key, they keep only theirs.
+    wanted = limits.select(*keys, F.explode(F.array_distinct(last)).alias("_range"))
+    near = ranged.join(F.broadcast(wanted) if not keys else wanted, [*keys, "_range"], "left_semi")
+    placed = ordered_positions(near, [*keys, "_range"], ["ci", *_ties(near, keys)], running=["kwh"])
+    placed = join_on_keys(placed, limits, keys)
+    inside = []
+    for j in numbers:
+        fits = (F.col("_range") == F.col(f"_at{j}")) & (F.col(f"_k{j}") + F.col("run_kwh") <= F.col(f"_b{j}"))
+        inside += [F.count_if(fits).alias(f"_in{j}"), F.sum(F.when(fits, F.col("kwh"))).alias(f"_ik{j}"),
+                   F.sum(F.when(fits, F.col("cikwh"))).alias(f"_ic{j}")]
+    both = join_on_keys(limits, placed.groupBy(*keys).agg(*inside), keys, "left")
+    add = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
+    return both.select(*keys, *[c for j in numbers for c in (
+        add(f"_n{j}", f"_in{j}").alias(f"_nu{j}"), add(f"_k{j}", f"_ik{j}").alias(f"_uk{j}"), add(f"_c{j}", f"_ic{j}").alias(f"_uc{j}"))])
+
+
+def _ties(usable: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that order rows of equal intensity."""
+    return [c for c in usable.columns if c not in (*keys, "ci", "kwh", "cikwh", "_range")]
 
 
 def load_shift_grid(
@@ -274,32 +305,21 @@ def load_shift_grid(
     approximate: bool = False,
     cost_table: DataFrame | None = None,
 ) -> DataFrame:
-    """Load-shift results for every (shift_pct, dirty_q) pair over one intensity order.
+    """Load-shift results for every (shift_pct, dirty_q) pair.
 
     Columns: keys, shift_pct, dirty_q, then ``LOAD_SHIFT_COLUMNS``.  ``cost_per_kwh`` is a
     number, or the name of a column of ``cost_table`` (one row per key) such as a tariff.
-    ``approximate`` takes the intensity quantiles from ``percentile_approx``.
+    ``approximate`` takes the intensity quantiles of large keys from sketches.
     """
     keys = list(keys)
-    probs = list(dict.fromkeys([*dirty_qs, clean_q]))
-    ordered = intensity_order(prepared, keys, tie)
-    thresholds = _thresholds(ordered, prepared, keys, probs, approximate)
-    pools = _pools(ordered, keys, thresholds, dirty_qs, clean_q)
+    usable = usable_intervals(prepared, keys, tie)
+    pools = _pools(usable, keys, _thresholds(usable, keys, [*dirty_qs, clean_q], approximate), dirty_qs, clean_q)
 
     grid = [(s, i) for i in range(len(dirty_qs)) for s in shift_pcts]
     budgets = pools.select(
         *keys, *[(F.lit(float(s)) * F.col(f"dirty_kwh_{i}")).alias(f"_b{j}") for j, (s, i) in enumerate(grid)]
     )
-    r = join_on_keys(ordered.select(*keys, "run_kwh", "kwh", "cikwh"), budgets, keys)
-    aggs = []
-    for j in range(len(grid)):
-        used = F.col("run_kwh") <= F.col(f"_b{j}")
-        aggs += [
-            F.count_if(used).alias(f"_nu{j}"),
-            F.sum(F.when(used, F.col("kwh"))).alias(f"_uk{j}"),
-            F.sum(F.when(used, F.col("cikwh"))).alias(f"_uc{j}"),
-        ]
-    alloc = r.groupBy(*keys).agg(*aggs)
+    alloc = _allocated(usable, keys, budgets)
     res = join_on_keys(pools, alloc, keys)
     res = join_on_keys(res, budgets, keys)
 
@@ -395,9 +415,8 @@ def intensity_pools(
 ) -> DataFrame:
     """Dirty and clean pools by intensity quantiles (counting rows, not energy): their
     energy, the dirty row count and the energy-weighted dirty intensity."""
-    ordered = intensity_order(prepared, keys, tie)
-    thresholds = quantiles_from_positions(ordered, keys, "ci", list(dict.fromkeys([dirty_q, clean_q])))
-    pools = _pools(ordered, keys, thresholds, [dirty_q], clean_q)
+    usable = usable_intervals(prepared, keys, tie)
+    pools = _pools(usable, keys, _thresholds(usable, keys, [dirty_q, clean_q]), [dirty_q], clean_q)
     return pools.select(
         *keys,
         F.col("n_usable").cast("long").alias("n_usable"),
@@ -420,15 +439,14 @@ def clean_allocation(
     """The cleanest intervals that receive the shifted energy, in ascending intensity:
     rows whose running energy stays within the budget, or the first row holding the whole
     budget when none fits.  Columns: keys, pos, *tie, ci, kwh, used_kwh."""
-    ordered = intensity_order(prepared, keys, tie)
-    thresholds = quantiles_from_positions(ordered, keys, "ci", [dirty_q])
-    pools = _pools(ordered, keys, thresholds, [dirty_q], dirty_q)
-    budget = pools.select(*keys, (F.lit(float(shift_pct)) * F.col("dirty_kwh_0")).alias("_b"))
-    r = join_on_keys(ordered, budget, keys)
-    fits = F.col("run_kwh") <= F.col("_b")
-    any_fit = join_on_keys(
-        r, r.groupBy(*keys).agg(F.max(F.when(fits, 1).otherwise(0)).alias("_any")), keys
-    )
-    keep = fits | ((F.col("_any") == 0) & (F.col("pos") == 1))
-    used = F.when(fits, F.col("kwh")).otherwise(F.col("_b"))
-    return any_fit.filter(keep).select(*keys, "pos", *tie, "ci", "kwh", used.alias("used_kwh"))
+    keys = list(keys)
+    usable = usable_intervals(prepared, keys, tie)
+    pools = _pools(usable, keys, _thresholds(usable, keys, [dirty_q]), [dirty_q], dirty_q)
+    budgets = pools.select(*keys, (F.lit(float(shift_pct)) * F.col("dirty_kwh_0")).alias("_b0"))
+    ranged, limits = _by_range(usable, keys, budgets)
+    near = join_on_keys(ranged, limits.select(*keys, "_b0", "_at0"), keys)
+    near = near.where(F.col("_range") <= F.coalesce("_at0", "_range")).drop("_range", "_at0")
+    r = ordered_positions(near, keys, ["ci", *tie], running=["kwh"])
+    fits = F.col("run_kwh") <= F.col("_b0")
+    used = F.when(fits, F.col("kwh")).otherwise(F.col("_b0"))
+    return r.filter(fits | (F.col("pos") == 1)).select(*keys, "pos", *tie, "ci", "kwh", used.alias("used_kwh"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.backfill import backfill_from_uploads, with_backfill
-from gridlens.operators.prepare import prepare_readings
+from gridlens.operators.prepare import meter_profile, prepare_readings
 from gridlens.session import folder_path, materialize, shared_path, shuffle_partitions
 from gridlens.sources import tables
 from gridlens.sources.current_table import CurrentTable
@@ -53,11 +53,16 @@ def _kept(
     return read(path)
 
 
-def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current readings merged from all landed batches of ``data_dir``: the shared table,
-    after merging the files that have landed since the last job."""
+def _current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The shared table of current readings, after merging the files that have landed since
+    the last job, and the name of its version."""
     table = CurrentTable(spark, folder_path(spark, "current", data_dir))
-    return table.refresh(tables.table_path(data_dir, "interval_readings"))
+    return table.refresh(tables.table_path(data_dir, "interval_readings")), table.version
+
+
+def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings merged from all landed batches of ``data_dir``."""
+    return _current(spark, data_dir)[0]
 
 
 def load_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +74,14 @@ def load_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_prepared(spark: SparkSession, data_dir: str, fill_from_uploads: bool = False) -> DataFrame:
     """Prepared readings (derived columns) over the current readings of ``data_dir``, with
     ``fill_from_uploads`` together with those that were only uploaded."""
-    current = load_current(spark, data_dir)
+    current, version = _current(spark, data_dir)
     if fill_from_uploads:
-        current = with_backfill(current, materialize(load_filled(spark, data_dir), "filled"))
-    return prepare_readings(current)
+        return prepare_readings(with_backfill(current, materialize(load_filled(spark, data_dir), "filled")))
+    # A few figures a meter that every job needs, from all its readings.
+    profile = _kept(
+        spark, "profile", f"{DERIVED_VERSION}/{version}", lambda path: meter_profile(current).write.parquet(path), spark.read.parquet
+    )
+    return prepare_readings(current, profile=profile)
 
 
 def _folder_value(column: str) -> Column:

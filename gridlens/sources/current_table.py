@@ -41,6 +41,7 @@ class CurrentTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.version: str | None = None  # the one that ``refresh`` has returned
 
     def _versions(self) -> DataFrame | None:
         """(at, version, kind, key, value) of all versions ever written."""
@@ -81,6 +82,7 @@ class CurrentTable:
         state = files.agg(F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64("value")), F.bit_xor(F.xxhash64("value", F.lit(1))))).first()[0]
         last = self.latest()
         if last is not None and last.settings["landed"] == state:
+            self.version = last.name
             return self._read(last.rows)
         new = None
         if last is not None:
@@ -91,7 +93,9 @@ class CurrentTable:
             self._merge(self.spark.read.parquet(landed), files, state, None)
         else:
             self._merge(self.spark.read.parquet(*new), files, state, last)
-        return self.rows()
+        last = self.latest()
+        self.version = last.name
+        return self._read(last.rows)
 
     def _merge(self, raw: DataFrame, files: DataFrame, state: str, last: Version | None) -> None:
         """Merges ``raw`` into the version ``last``: writes the periods it touches, then the new

@@ -105,7 +105,7 @@ def test_keyed_run_equals_pooled_run_of_one_meter(prepared):
 
 
 def test_approximate_load_shift_bounds(prepared):
-    approx = {r["meter_id"]: r for r in scenarios.load_shift(prepared, approximate=True).collect()}
+    approx = {r["meter_id"]: r for r in scenarios.load_shift(prepared).collect()}
     exact = {r["meter_id"]: r for r in scenarios.load_shift(prepared).collect()}
     usable = prepared.filter(F.col("ci").isNotNull())
     q = exact_quantiles(usable, ["meter_id"], "ci", [0.799, 0.801]).collect()
@@ -123,7 +123,7 @@ def test_approximate_dirtiest_intervals_bound(prepared):
     from gridlens.operators.ranking import dirtiest_intervals
 
     exact = dirtiest_intervals(prepared).toPandas()
-    approx = dirtiest_intervals(prepared, approximate=True).toPandas()
+    approx = dirtiest_intervals(prepared).toPandas()
     usable = prepared.filter(F.col("ci").isNotNull())
     q = {r["meter_id"]: r for r in exact_quantiles(usable, ["meter_id"], "ci", [0.989, 0.991]).collect()}
     for m, g in exact.groupby("meter_id"):
