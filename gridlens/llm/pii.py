@@ -1,13 +1,14 @@
 """Personal data in texts: fixed patterns, and a conditional random field over word shapes.
 
-Patterns find e-mail and IP addresses, card and phone numbers.  The words of those matches
-are the labelled table from which a linear-chain conditional random field learns what such
-data looks like by shape, so that it also marks what the patterns miss.  Its best labels
-come from Viterbi decoding, in numpy, of many word sequences at a time.
+Patterns find e-mail and IP addresses, card and phone numbers in their plain forms.  A
+linear-chain conditional random field learns from a small labelled table what other forms look
+like by shape, such as national phone numbers or ``jane (at) example.org``, and marks those.
+Its best labels come from Viterbi decoding, in numpy, of many word sequences at a time.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,27 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OUTER = "\"'([{<>}]),;:!?."  # punctuation around a word that isn't part of the data
 
+# The labelled table: made-up snippets with personal data in braces after its kind.  Every 0
+# stands for any digit, every # for any hexadecimal one and every ~ for any lower-case word.
+EXAMPLES = """
+call {phone:(000) 000-0000} now | phone {phone:000-000-0000} or | tel {phone:000.000.0000} ext | fax {phone:000 000 0000} and
+mobile {phone:0000 000000} at | ring {phone:00000 000000} today | at {phone:0000 0000000} or | office {phone:0000-0000000} from | desk {phone:000/0000000} or
+number {phone:00 00 00 00 00} please | under {phone:(0000) 000 0000} until | abroad {phone:+00 (000) 000-0000} or | {phone:+00 0000 000000} only
+write to {email:~ (at) ~.org} or | mail {email:~.~ (at) ~.com} today | reach {email:~ [at] ~.net} at | ask {email:~00 (at) ~.org} for
+to {email:~ @ ~.org} please | from {email:~.~ @ ~.com} we | {email:~@~.org} has | by {email:~.~00@~.~.com} and | {email:~-~@~.net} or
+card {card:0000.0000.0000.0000} until | paid with {card:0000/0000/0000/0000} on | card {card:0000_0000_0000_0000} is
+from {ip:00.000.00.000} came | host {ip:000.00.0.00} is | address {ip:####:####:0:0:####:####:####:####} has | via {ip:fe80::###:####:####:####} to
+node {ip:####:###::####:##} and | peer {ip:####:##:####::#} is | {ip:##::####:####:####} or | mail {email:~.~@~.~.com} or | to {email:~@~.~.net} and | {email:~.~@~.org}
+on 0000-00-00 we | by 00/00/0000 the | the 00.00.0000 was | at 00:00 and | at 00:00:00 on | from 0000 to 0000 it | in 0000-0000 they
+about 00 of 000 people | some 0,000 or | costs 00.00 euros | for $0,000.00 each | near 0.00 and 0.000 of | version 0.0.0 came | release 00.0.0 has
+part 0 of 0 | page 000 and 000 | items 0 0 0 and | rows 00 00 00 of | scores 00-00 and 0-0 | order 00000000 was | invoice ~-0000-000 is
+ISBN 000-0-000-00000-0 for | section 0.0.0.0.0 says | room 0a or 00b | 00th of | 0000s and | the ~0 ~00 | code 0000-000 in | size 00x00 of
+reply @~ and | follow @~00 for | 0 @ 00 each | prices 00 @ 0.00 of | chapter 0 000 words | 000 000 inhabitants | 0 000 000 people | id 0000000000000 of
+meet (at) noon | stop [at] once | total 000000 | 0000 000 tons | 00 000 of | year 0000 0000 | key 0a0b0c0d of | 00:00-00:00 daily | hash 0a00b00c0d00 was
+"""
+COPIES = 12  # of each snippet, with other digits and words
+BRIDGES = ("@", "(at)", "[at]")  # stand between the parts of an address
+
 Span = tuple[str, int, int]
 
 
@@ -77,10 +99,11 @@ def _shape(word: str) -> str:
 
 
 def _features(words: Sequence[str]) -> list[tuple[str, ...]]:
-    """The features of each word of a sequence: its shape, those beside it, how many digits
-    it has, whether an ``@`` stands inside, and whether the digits make a valid card number
-    or address."""
+    """The features of each word of a sequence: its shape, those beside it, the lengths of its
+    groups of digits, whether an ``@`` stands inside, and whether the digits make a valid card
+    number or address."""
     shapes = ["^", *map(_shape, words), "$"]
+    groups = ["^", *(re.sub(r"[0-9]+", lambda m: str(len(m[0])), re.sub(r"[^\W\d_]+", "x", w[:64])) for w in words), "$"]
     out = []
     for i, word in enumerate(words):
         digits = re.sub(r"[^0-9]", "", word)
@@ -89,19 +112,29 @@ def _features(words: Sequence[str]) -> list[tuple[str, ...]]:
         address = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)
         out.append((
             f"shape {shapes[i + 1]}", f"before {shapes[i]}", f"after {shapes[i + 2]}",
+            f"groups {groups[i + 1]}", f"groups {groups[i]} {groups[i + 1]}", f"groups {groups[i + 1]} {groups[i + 2]} after",
             f"digits {min(len(digits), 20)}", f"at {word.find('@') > 0}", f"valid {valid} {address}",
+            f"colons {min(word.count(':'), 4)}",
         ))
     return out
 
 
 def candidate_runs(texts: Sequence[str]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """(text, [(start, end), ...]) of the runs of words that hold a digit or an ``@``, less
-    the punctuation around them.  All other words are outside by definition, so each run can
-    be decoded on its own."""
+    """(text, [(start, end), ...]) of the runs of words that hold a digit or an ``@`` or stand
+    beside one of ``BRIDGES``, less the punctuation around them.  All other words are outside
+    by definition, so each run can be decoded on its own."""
     words = WordArrays(texts)
     codes = words.codes
     marks = np.concatenate([[0], np.cumsum(((codes >= 48) & (codes <= 57)) | (codes == 64))])
-    holds = np.flatnonzero(marks[words.ends] > marks[words.starts])
+    held = marks[words.ends] > marks[words.starts]
+    for bridge in BRIDGES:
+        at = np.flatnonzero(words.ends - words.starts == len(bridge))
+        for i, c in enumerate(bridge):
+            at = at[codes[words.starts[at] + i] == ord(c)]
+        for near in (at - 1, at, at + 1):
+            near = near[(near >= 0) & (near < len(held))]
+            held[near] = True
+    holds = np.flatnonzero(held)
     breaks = np.flatnonzero((np.diff(holds, prepend=-2) != 1) | (np.diff(words.docs[holds], prepend=-1) != 0))
     for lo, hi in zip(breaks, np.append(breaks[1:], len(holds))):
         run = holds[lo:hi]
@@ -204,39 +237,51 @@ def _plain(values: pd.Series) -> list[str]:
     return [v if isinstance(v, str) else "" for v in values]
 
 
-def learn_shapes(docs: DataFrame, max_runs: int = 3000, max_words: int = 12) -> ShapeField:
-    """Learns the field from the labelled runs of ``docs`` (text), labelled by the patterns:
-    from the ``max_runs`` most frequent ones of up to ``max_words`` words."""
+def labelled_snippets(table: str = EXAMPLES, copies: int = COPIES, seed: int = 5) -> list[tuple[str, list[Span]]]:
+    """The snippets of a labelled table with their spans, each ``copies`` times."""
+    rng = random.Random(seed)
+    fill = {"0": lambda: rng.choice("0123456789"), "#": lambda: rng.choice("0123456789abcdef"), "~": lambda: "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(3, 9)))}
+    out = []
+    for snippet in re.split(r" \| |\n", table.strip()) * copies:
+        text, spans = "", []
+        for plain, kind, data in re.findall(r"([^{]*)(?:\{(\w+):([^}]*)\})?", snippet):
+            text += re.sub("[0#~]", lambda m: fill[m[0]](), plain)
+            if kind:
+                start = len(text)
+                text += re.sub("[0#~]", lambda m: fill[m[0]](), data)
+                spans.append((kind, start, len(text)))
+        out.append((text, spans))
+    return out
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = _plain(batch["text"])
-            rows = []
-            for part in chunks(texts):
-                spans: dict[int, list[Span]] = {}
-                for doc, run in candidate_runs(texts[part]):
-                    if len(run) <= max_words:
-                        text = texts[part][doc]
-                        if doc not in spans:
-                            spans[doc] = pattern_spans(text)
-                        words = _features([text[a:b] for a, b in run])
-                        rows.append(("\n".join("\t".join(w) for w in words), _labels(run, spans[doc])))
-            yield pd.DataFrame(rows, columns=["run", "labels"])
-
-    table = (
-        docs.select("text").mapInPandas(label, "run string, labels array<int>")
-        .groupBy("run", "labels").count().orderBy(F.desc("count"), "run", "labels").limit(max_runs).collect()
-    )
-    runs = [[tuple(w.split("\t")) for w in r["run"].split("\n")] for r in table]
-    return fit_field(runs, [r["labels"] for r in table], [r["count"] for r in table])
+
+def learn_shapes(snippets: Sequence[tuple[str, list[Span]]] | None = None) -> ShapeField:
+    """Learns the field from labelled snippets, by default those of ``EXAMPLES``."""
+    snippets = labelled_snippets() if snippets is None else snippets
+    runs, labels = [], []
+    for doc, run in candidate_runs([text for text, _ in snippets]):
+        text, spans = snippets[doc]
+        runs.append(_features([text[a:b] for a, b in run]))
+        labels.append(_labels(run, spans))
+    return fit_field(runs, labels, [1] * len(runs))
 
 
 def _joined(spans: Sequence[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def added_spans(runs: list[list[tuple[int, int]]], labels: list[np.ndarray], found: Sequence[Span]) -> list[Span]:
-    """Spans of labelled words that touch no pattern match."""
+def _possible(kind: str, text: str) -> bool:
+    """Whether marked words can be what they are marked as, by their digits."""
+    digits = re.sub(r"[^0-9]", "", text)
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and passes_luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    parts = text.split(".")
+    return kind == "email" or ":" in text or len(parts) == 4 and all(p.isdigit() and int(p[:9]) < 256 for p in parts)
+
+
+def added_spans(text: str, runs: list[list[tuple[int, int]]], labels: list[np.ndarray], found: Sequence[Span]) -> list[Span]:
+    """Spans of labelled words of a text that touch no pattern match."""
     out = []
     for run, marks in zip(runs, labels):
         i = 0
@@ -247,7 +292,7 @@ def added_spans(runs: list[list[tuple[int, int]]], labels: list[np.ndarray], fou
                 while j < len(run) and marks[j] == 2 + 2 * kind:
                     j += 1
                 start, end = run[i][0], run[j - 1][1]
-                if start < end and all(b <= start or a >= end for _, a, b in found):
+                if start < end and _possible(KINDS[kind], text[start:end]) and all(b <= start or a >= end for _, a, b in found):
                     out.append((KINDS[kind], start, end))
             i = j
     return out
@@ -277,7 +322,7 @@ def find_personal_data(docs: DataFrame, field: ShapeField) -> DataFrame:
                 labels = iter(shared.value.decode(flat))
                 for text, some in zip(own, runs):
                     found = pattern_spans(text) if some else []
-                    more = added_spans(some, [next(labels) for _ in some], found)
+                    more = added_spans(text, some, [next(labels) for _ in some], found)
                     every = sorted(found + more, key=lambda s: (KINDS.index(s[0]), s[1]))
                     rows.append((*(sum(s[0] == kind for s in found) for kind in KINDS), _joined(found), _joined(every)))
             yield pd.DataFrame(rows, columns=[*counts, "base", "spans"])
@@ -289,6 +334,6 @@ def find_personal_data(docs: DataFrame, field: ShapeField) -> DataFrame:
 def run_find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return find_personal_data(docs, learn_shapes(docs)).select(
+    return find_personal_data(docs, learn_shapes()).select(
         "doc_id", *[f"n_{kind}" for kind in KINDS], F.sha2("base", 256).alias("base_sha256"), "spans"
     )

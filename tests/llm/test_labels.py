@@ -1,14 +1,16 @@
 """Language, personal data and quality of texts.  All addresses, numbers and texts are made
 up for the tests."""
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import keep_identified
 from gridlens.llm.language import fit_languages, held_out, identify_languages
-from gridlens.llm.pii import _features, find_personal_data, learn_shapes, passes_luhn, pattern_spans
+from gridlens.llm.pii import LABELS, ShapeField, _features, find_personal_data, learn_shapes, passes_luhn, pattern_spans
 from gridlens.llm.quality import fit_quality, score_quality
 
 PATTERNS = {
@@ -75,14 +77,40 @@ def test_patterns_match_plain_search():
         assert pattern_spans(text) == _plain_spans(text)
 
 
-def test_learned_shapes(spark, data_root):
-    field = learn_shapes(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
-    marked = [field.decode([_features([w])])[0][0] for w in ("jo.doe@mail.example.com", "10.20.30.40", "4111111111111111", "2.0")]
+def test_learned_shapes(spark):
+    field = learn_shapes()
+    marked = [field.decode([_features([w])])[0][0] for w in ("jo.doe@mail.example.com", "555-010-4477", "4111.1111.1111.1111", "2.0")]
     assert [m > 0 for m in marked] == [True, True, True, False]
     odd = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)], "doc_id int, text string, spans string")
     rows = find_personal_data(odd, field).collect()
     assert all(r.base == "" and r.n_card == 0 for r in rows)
-    assert find_personal_data(odd, learn_shapes(odd.where("false"))).count() == len(ODD)
+    assert find_personal_data(odd, learn_shapes([])).count() == len(ODD)
+
+
+def test_field_adds_forms_the_patterns_miss(spark):
+    """Each text with what is to be found in it."""
+    texts = [
+        ("please call (212) 555-0199 after noon", "phone", "212) 555-0199"), ("tel 0171 5550199", "phone", "0171 5550199"),
+        ("mail jane (at) example.org today", "email", "jane (at) example.org"), ("bob @ example.com wrote", "email", "bob @ example.com"),
+        ("card 4111.1111.1111.1111 was used", "card", "4111.1111.1111.1111"), ("from fe80::1ff:fe23:4567:890a came", "ip", "fe80::1ff:fe23:4567:890a"),
+        ("jo@example.com and 555-010-4477", "phone", "555-010-4477"),
+        ("on 2024-01-05 at 10:30 we paid 12.50 for 3 of 200", None, None), ("10.20.30.400 and 4111.1111.1111.1112", None, None),
+        ("they met (at) noon in 1999 with 12 000 people", None, None),
+    ]
+    frame = spark.createDataFrame([(t,) for t, _, _ in texts], "text string").coalesce(1)
+    for (text, kind, data), row in zip(texts, find_personal_data(frame, learn_shapes()).collect()):
+        added = [s.split(":") for s in set(row.spans.split(",")) - set(row.base.split(",")) if s]
+        assert [(k, text[int(a) : int(b)]) for k, a, b in added] == ([(kind, data)] if kind else []), text
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    rng = np.random.default_rng(8)
+    field = ShapeField({f"f{i}": i for i in range(6)}, rng.normal(size=(6, len(LABELS))), rng.normal(size=(len(LABELS),) * 2))
+    runs = [[tuple(rng.choice(list(field.features), 2)) for _ in range(size)] for size in (1, 2, 3, 3, 4)]
+    for run, found in zip(runs, field.decode(runs)):
+        scores = field.potentials(run)
+        value = lambda path: sum(s[l] for s, l in zip(scores, path)) + sum(field.move[a, b] for a, b in zip(path, path[1:]))
+        assert tuple(found) == max(itertools.product(range(len(LABELS)), repeat=len(run)), key=value)
 
 
 def test_quality_agrees_with_labels(spark, documents, data_root):

@@ -49,7 +49,7 @@ def test_operators_keep_every_row_and_id(spark, docs):
     assert _ids(encode_documents(docs)) == every
     assert _ids(deduplicate(docs, DigestIndex(spark, work_path(spark, "test-index"), 4))) == every
     assert _ids(identify_languages(docs, fit_languages(docs))) == every
-    assert _ids(find_personal_data(docs, learn_shapes(docs))) == every
+    assert _ids(find_personal_data(docs, learn_shapes())) == every
     assert _ids(score_quality(docs, fit_quality(docs))) == every
     mixed = apply_mix(docs, fit_mix(docs))
     assert _ids(mixed) == every
