@@ -20,7 +20,7 @@ from gridlens.llm.text_arrays import CHAR_BASE, WordArrays, chunks
 BAD, GOOD = 0, 1
 HASH_BITS = 15
 FEW_WORDS = 8  # in shorter texts only the number of words tells anything
-FALSE_ALARMS = 0.005  # most often that a rule may call a good document bad
+FALSE_ALARMS, PRIOR_WEIGHT = 0.005, 5  # expected share of good documents a rule calls bad; votes it weighs, per document
 
 # (measure, bad below, good from, good to, bad above); between the bounds a rule abstains.
 RULES = [
@@ -87,8 +87,9 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """The share of good documents and, per class and rule, the probability of a GOOD vote
     given that it votes, by expectation maximisation over the counts of vote patterns.
 
-    Documents are bad in different ways, and each way may trip a single rule; rules are
-    therefore taken to misjudge good documents at most at the rate ``FALSE_ALARMS``."""
+    Documents are bad in different ways, and each way may trip a single rule.  So that a lone
+    vote can tell, the accuracy on good documents is estimated with a strong prior: rules of
+    thumb rarely call them bad."""
     good = np.full(len(patterns), 0.5)
     voted = patterns >= 0
     trust = np.array([[0.5], [1 - FALSE_ALARMS]]) * np.ones((2, patterns.shape[1]))
@@ -97,8 +98,8 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
         good = posterior(patterns, share, trust)
         weight = np.stack([(1 - good) * counts, good * counts])
         share = float(np.clip(weight[1].sum() / max(counts.sum(), 1), 0.01, 0.99))
-        trust = (weight @ (patterns == GOOD) + [[1.2], [3.2]]) / (weight @ voted + 4)
-        trust[1] = np.clip(trust[1], 1 - FALSE_ALARMS, 1 - 1e-4)
+        prior = PRIOR_WEIGHT * counts.sum() + 4
+        trust = (weight @ (patterns == GOOD) + [[1.2], [prior * (1 - FALSE_ALARMS)]]) / (weight @ voted + [[4], [prior]])
     return share, trust
 
 
@@ -213,7 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def run_score_quality(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """The quality of every document, and whether it is good enough to keep."""
+    """The quality of every document, and whether both the rules and the scorer keep it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     scored = score_quality(docs, fit_quality(docs)).drop("text")
-    return scored.withColumn("keep", F.col("quality") >= threshold)
+    return scored.withColumn("keep", F.least("quality", "rule_quality") >= threshold)

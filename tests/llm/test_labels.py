@@ -11,7 +11,7 @@ import pytest
 from corpus_pipeline import keep_identified
 from gridlens.llm.language import fit_languages, held_out, identify_languages
 from gridlens.llm.pii import LABELS, ShapeField, _features, find_personal_data, learn_shapes, passes_luhn, pattern_spans
-from gridlens.llm.quality import fit_quality, score_quality
+from gridlens.llm.quality import estimate_accuracies, fit_quality, run_score_quality, score_quality
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -113,6 +113,26 @@ def test_decoding_finds_the_best_of_all_labellings():
         assert tuple(found) == max(itertools.product(range(len(LABELS)), repeat=len(run)), key=value)
 
 
+def test_accuracies_are_estimated_for_both_classes():
+    """Votes drawn with known accuracies: rules differ on good documents as well as on bad."""
+    rng = np.random.default_rng(2)
+    good = rng.random(20_000) < 0.8
+    right = np.array([[0.1, 0.2, 0.05], [0.999, 0.97, 0.995]])  # chance of a good vote on bad and good ones
+    drawn = (rng.random((20_000, 3)) < right[good.astype(int)]).astype(np.int8)
+    patterns, counts = np.unique(drawn, axis=0, return_counts=True)
+    share, trust = estimate_accuracies(patterns, counts.astype(float))
+    assert abs(share - 0.8) < 0.05 and np.abs(trust[0] - right[0]).max() < 0.15
+    assert trust[1].argmin() == 1 and trust[1].argmax() == 0
+
+
+def test_kept_texts_are_good_for_the_rules_and_the_scorer(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").selectExpr("doc_id", "quality as label").where("label is not null")
+    rows = run_score_quality(spark, f"{data_root}/sf0.1").join(labels, "doc_id").collect()
+    good, bad = ([r for r in rows if r.label == label] for label in (1, 0))
+    assert sum(r.keep for r in bad) <= min(sum(r.rule_quality >= 0.5 for r in bad), 0.03 * len(bad))
+    assert sum(r.keep for r in good) >= 0.95 * len(good)
+
+
 def test_quality_agrees_with_labels(spark, documents, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality is not null").withColumnRenamed("quality", "label")
     model = fit_quality(documents.select("doc_id", "text"))
