@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from gridlens.functions.columns import join_on_keys
 from gridlens.operators.ordered import exact_quantiles, quantile_column_name, quantile_table
 from gridlens.operators.rollups import METER
+from gridlens.session import materialize
 
 # Measures and calendar fields of the correlation matrix, in display order.
 CORRELATION_COLUMNS = ["kwh", "co2_t", "kvarh", "pf", "kva", "ci", "hour", "month", "weekday"]
@@ -52,35 +53,52 @@ SUMMARY_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95]
 SINGULAR_TOL = 1e-12
 
 
+def joint_moments(prepared: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Sums that correlations need, per key and set of ``cols`` present: ``n``, and as arrays
+    the sums, least and greatest values of each column (``s``, ``low``, ``high``) and the sums
+    of products of each pair (``p``, a row per column).  Columns count from their mean over
+    the key, so that no digits are lost.  Tables of different rows with the same means add up."""
+    keys = list(keys)
+    means = materialize(prepared.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean{i}") for i, c in enumerate(cols)]), "means")
+    rows = join_on_keys(prepared.select(*keys, *cols), means, keys)
+    rows = rows.select(*keys, *[(F.col(c).cast("double") - F.col(f"_mean{i}")).alias(f"_x{i}") for i, c in enumerate(cols)])
+    x = [F.col(f"_x{i}") for i in range(len(cols))]
+    present = sum((F.when(v.isNotNull(), 1 << i).otherwise(0) for i, v in enumerate(x)), F.lit(0))
+    return rows.groupBy(*keys, present.alias("present")).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(v) for v in x]).alias("s"),
+        F.array(*[F.min(v) for v in x]).alias("low"), F.array(*[F.max(v) for v in x]).alias("high"),
+        F.array(*[F.array(*[F.sum(x[i] * x[j]) for j in range(i + 1)]) for i in range(len(x))]).alias("p"),
+    )
+
+
 def pairwise_correlations(
     prepared: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS, keys: Sequence[str] = METER
 ) -> DataFrame:
     """Pearson r of every ordered pair of ``cols`` over the rows where both are present;
     NULL with fewer than two such rows or a constant column.  Columns: keys, col_a,
     col_b, r."""
-    cols = list(cols)
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [
-            F.regr_sxy(b, a).alias(f"_sxy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"_sxx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"_syy_{i}_{j}"),
-        ]
-    g = prepared.groupBy(*keys).agg(*aggs)
+    keys, cols = list(keys), list(cols)
     cells = []
-    for i, j in pairs:
-        r = F.try_divide(
-            F.col(f"_sxy_{i}_{j}"), F.sqrt(F.col(f"_sxx_{i}_{j}") * F.col(f"_syy_{i}_{j}"))
-        )
-        # Rounding can carry r past 1 by a last digit.
-        r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-        r = F.when((F.col(f"_sxx_{i}_{j}") > 0) & (F.col(f"_syy_{i}_{j}") > 0), r)
-        cells.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("r")))
-        if i != j:
-            cells.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("r")))
-    return g.select(*keys, F.inline(F.array(*cells)))
+    for i in range(len(cols)):
+        for j in range(i + 1):
+            both = F.col("present").bitwiseAND((1 << i) | (1 << j)) == ((1 << i) | (1 << j))
+            own = {"n": F.col("n"), "sa": F.col("s")[i], "sb": F.col("s")[j], "ab": F.col("p")[i][j], "aa": F.col("p")[i][i], "bb": F.col("p")[j][j]}
+            spread = {"la": F.col("low")[i], "lb": F.col("low")[j], "ha": F.col("high")[i], "hb": F.col("high")[j]}
+            # Pairs that aren't present together stay, without figures, as their r is NULL.
+            cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *[F.when(both, c).alias(n) for n, c in (own | spread).items()]))
+    pairs = joint_moments(prepared, cols, keys).select(*keys, F.inline(F.array(*cells)))
+    sums = pairs.groupBy(*keys, "i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "ab", "aa", "bb")], *[F.min(c).alias(c) for c in ("la", "lb")],
+        *[F.max(c).alias(c) for c in ("ha", "hb")])
+    about = lambda p, a, b: F.col(p) - F.col(a) * F.col(b) / F.col("n")
+    r = F.try_divide(about("ab", "sa", "sb"), F.sqrt(about("aa", "sa", "sa")) * F.sqrt(about("bb", "sb", "sb")))
+    # Rounding can carry r past 1 by a last digit.
+    r = F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when((F.col("ha") > F.col("la")) & (F.col("hb") > F.col("lb")), r)
+    names = F.array(*[F.lit(c) for c in cols])
+    way = lambda a, b: F.struct(names[F.col(a)].alias("col_a"), names[F.col(b)].alias("col_b"), r.alias("r"))
+    ways = F.when(F.col("i") == F.col("j"), F.array(way("i", "j"))).otherwise(F.array(way("i", "j"), way("j", "i")))
+    return sums.select(*keys, F.inline(ways))
 
 
 def strong_correlations(

@@ -14,7 +14,7 @@ Header aliases, in priority order (names match exactly, case included):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.columns import parse_ntz, stripped
@@ -122,9 +122,13 @@ def upload_lines(resolved: DataFrame) -> DataFrame:
         *[c for c in spread.columns if c != "content"],
         F.posexplode(F.split("content", "\n")).alias("line_no", "_line"),
     )
-    line = F.regexp_replace("_line", "\r$", "")
+    return _data_lines(exploded)
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines ``_line`` after the header, with their raw fields ``_f``."""
     return (
-        exploded.withColumn("_line", line)
+        lines.withColumn("_line", F.regexp_replace("_line", "\r$", ""))
         .filter((F.col("line_no") > 0) & (F.trim("_line") != ""))
         .withColumn("_f", split_fields(F.col("_line")))
         .withColumn("line_no", F.col("line_no").cast("int"))
@@ -150,7 +154,10 @@ def _text(i: str) -> Column:
 def parsed_upload_lines(uploads: DataFrame) -> DataFrame:
     """Every data line of usable uploads with typed fields; ``ts`` NULL when the time
     does not parse (the line is then quarantined rather than ingested)."""
-    lines = upload_lines(resolve_headers(uploads).filter(F.col("status") == "ok"))
+    return _typed_lines(upload_lines(resolve_headers(uploads).filter(F.col("status") == "ok")))
+
+
+def _typed_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "upload_id",
         "line_no",
@@ -260,31 +267,44 @@ def infer_upload_schema(uploads: DataFrame) -> DataFrame:
     )
 
 
-def csv_files_as_uploads(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
-    """Meter CSV exports stored as files (a folder or glob) in the shape of upload rows:
-    one row per file with its whole text, an id derived from the file path, the file's
-    modification time as upload time, and ``meter_id`` given or taken from the file name
-    (the part before the first ``_`` or ``.``)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("value").alias("content"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-    )
+def _file_rows(files: DataFrame, meter_id: str | None, date_format: str | None) -> DataFrame:
+    """Files in the shape of upload rows: an id derived from the path, the modification time
+    as upload time, and ``meter_id`` given or taken from the file name (the part before the
+    first ``_`` or ``.``)."""
     meter = F.lit(meter_id) if meter_id else F.regexp_extract("file_name", r"^([^_.]+)", 1)
-    return files.select(
-        F.abs(F.xxhash64("_path")).alias("upload_id"),
-        meter.alias("meter_id"),
-        "file_name",
-        "uploaded_at",
-        F.lit(date_format).cast("string").alias("date_format"),
-        "content",
-    )
+    return files.withColumns({
+        "upload_id": F.abs(F.xxhash64("file_path")), "meter_id": meter, "date_format": F.lit(date_format).cast("string"),
+    }).withColumnRenamed("file_modification_time", "uploaded_at")
+
+
+def csv_files_as_uploads(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
+    """Meter CSV exports stored as files (a folder or glob) as upload rows, one per file with
+    its whole text, for files that fit in a row; ``read_meter_csv`` reads those of any size."""
+    files = spark.read.text(path, wholetext=True).select(F.col("value").alias("content"), "_metadata.*")
+    columns = ["upload_id", "meter_id", "file_name", "uploaded_at", "date_format", "content"]
+    return _file_rows(files, meter_id, date_format).select(*columns)
 
 
 def read_meter_csv(spark, path: str, meter_id: str | None = None, date_format: str | None = None) -> DataFrame:
-    """Typed reading rows of meter CSV files at ``path`` (see ``ingest_csv_uploads``)."""
-    return ingest_csv_uploads(csv_files_as_uploads(spark, path, meter_id, date_format))
+    """Typed reading rows of meter CSV files at ``path`` (see ``ingest_csv_uploads``).
+
+    A large file is read in pieces by many tasks.  A first pass counts the lines of each piece
+    and picks the first line of each file; every line then gets its number and the header of
+    its file."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("_line"), F.monotonically_increasing_id().alias("_id"),
+        *[f"_metadata.{c}" for c in ("file_path", "file_name", "file_modification_time", "file_block_start")],
+    )
+    piece = ["file_path", "file_block_start"]
+    pieces = lines.groupBy(*piece, "file_name", "file_modification_time").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_n"), F.min_by("_line", "_id").alias("_line"))
+    order = Window.partitionBy("file_path").orderBy("file_block_start")
+    before = F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.select("*", before.alias("_before"), F.first("_line").over(order).alias("content"))
+    headers = resolve_headers(_file_rows(pieces, meter_id, date_format)).where("status = 'ok'").drop("_line", "content")
+    numbered = lines.select("_line", "_id", *piece).join(headers, piece)
+    numbered = numbered.withColumn("line_no", F.col("_before") + F.col("_id") - F.col("_first"))
+    return _typed_lines(_data_lines(numbered)).where("ts is not null").select(*UPLOAD_ROW_COLUMNS)
 
 
 # Canonical names of the optional measures and labels, by their header names.

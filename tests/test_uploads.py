@@ -84,6 +84,29 @@ def test_read_csv_files(spark):
     ]
 
 
+def test_large_files_are_read_in_pieces(spark, tmp_path):
+    """Made-up files with different headers, cut into pieces of a few lines."""
+    from gridlens.sources.uploads import csv_files_as_uploads, ingest_csv_uploads, read_meter_csv
+
+    day = dt.datetime(2024, 3, 1)
+    for name, header, end in (("MA_1", "Date,Usage,tCO2,Load_Type", "\n"), ("MB", "time,CO2_t,Energy_kWh", "\r\n"), ("MC", "time,kWh", "\n")):
+        lines = [f"{day + dt.timedelta(hours=i)},{i},{i / 8},{'x' * (i % 30)}" for i in range(300)]
+        lines[7], lines[90] = "", "never,1,2,3"
+        (tmp_path / f"{name}.csv").write_bytes(end.join([header, *lines]).encode())
+    (tmp_path / "MD.csv").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0b")
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        rows = sorted(map(tuple, read_meter_csv(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(rows) == 2 * 298
+    assert rows == sorted(map(tuple, ingest_csv_uploads(csv_files_as_uploads(spark, str(tmp_path))).collect()))
+
+
 def test_landing_is_idempotent(spark, uploads):
     import tempfile
 
