@@ -3,7 +3,9 @@
 ``spark.read.format("warc").load(folder)`` gives one row per record.  Whole files are packed
 into partitions by size.  Conditions on a record's own headers are checked as soon as these
 are parsed, and the body of a record that isn't wanted is skipped, as are all payloads
-with option ``payload`` set to ``false``.  ``df.write.format("warc").mode("append")`` writes
+with option ``payload`` set to ``false``.  Each record is compressed on its own and names its
+compressed length, so that what is skipped is neither read nor decompressed; archives without
+these lengths can be read too.  ``df.write.format("warc").mode("append")`` writes
 archives; files appear in the folder only once the whole job has succeeded.
 """
 
@@ -14,7 +16,9 @@ import gzip
 import hashlib
 import io
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +39,8 @@ HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri",
     "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest",
 }
+MEMBER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"  # start of a gzip member with an extra field
+STEP, BUFFER = 4096, 1 << 17  # bytes decompressed and read at a time
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -92,8 +98,57 @@ def _fits(value: str | None, condition: Filter) -> bool:
     return value.startswith(condition.value)
 
 
-def read_records(stream, conditions: list[Filter], with_payload: bool) -> Iterator[tuple]:
-    """Rows of ``SCHEMA`` from an archive stream that can skip forward."""
+def compressed_record(record: bytes) -> bytes:
+    """A gzip member whose extra field ``sl`` holds its own length and that of ``record``."""
+    deflate = zlib.compressobj(4, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    size = 24 + len(body) + 8
+    known = (size, len(record)) if max(size, len(record)) < 1 << 32 else (0, 0)
+    head = MEMBER + struct.pack("<H2sHII", 12, b"sl", 8, *known)
+    return head + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+
+
+class Inflated(io.RawIOBase):
+    """The content of the gzip member at the position of ``file``, decompressed as it is read."""
+
+    def __init__(self, file):
+        self.file, self.inflate, self.at = file, zlib.decompressobj(zlib.MAX_WBITS | 16), 0
+
+    def readable(self):
+        return True
+
+    def tell(self):
+        return self.at
+
+    def readinto(self, buffer):
+        found = b""
+        while not found and not self.inflate.eof:
+            part = self.inflate.unconsumed_tail or self.file.read(STEP)
+            if not part:
+                raise EOFError("the archive ends within a record")
+            found = self.inflate.decompress(part, len(buffer))
+        buffer[: len(found)] = found
+        self.at += len(found)
+        return len(found)
+
+
+def read_archive(file, conditions: list[Filter], with_payload: bool) -> Iterator[tuple]:
+    """Rows of ``SCHEMA`` from a compressed archive, a file that can seek."""
+    at = 0
+    while head := file.read(24):
+        file.seek(at)
+        size = struct.unpack_from("<I", head, 16)[0] if head[:4] == MEMBER[:4] and head[12:16] == b"sl\x08\0" else 0
+        if not size:  # no lengths from here on: one stream of all records
+            yield from read_records(gzip.GzipFile(fileobj=file), conditions, with_payload)
+            return
+        yield from read_records(io.BufferedReader(Inflated(file), STEP), conditions, with_payload, alone=True)
+        at += size
+        file.seek(at)
+
+
+def read_records(stream, conditions: list[Filter], with_payload: bool, alone: bool = False) -> Iterator[tuple]:
+    """Rows of ``SCHEMA`` from an archive stream that can skip forward, or of the single record
+    that stands ``alone`` in it."""
     while line := stream.readline():
         if not line.strip():
             continue
@@ -112,6 +167,8 @@ def read_records(stream, conditions: list[Filter], with_payload: bool) -> Iterat
             if with_payload and row[1] != "revisit":
                 payload, left = stream.read(left), 0
             yield (*row, size, payload)
+        if alone:
+            return
         stream.seek(left, io.SEEK_CUR)
 
 
@@ -151,9 +208,8 @@ class WarcReader(DataSourceReader):
         store, _ = fs.FileSystem.from_uri(self.path)
         for path in partition.paths:
             with store.open_input_file(path) as raw:
-                stream = io.BufferedReader(raw, 1 << 20)
-                stream = gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
-                yield from read_records(stream, self.conditions, self.with_payload)
+                read = read_archive if path.endswith(".gz") else read_records
+                yield from read(io.BufferedReader(raw, BUFFER), self.conditions, self.with_payload)
 
 
 @dataclass
@@ -181,7 +237,7 @@ class WarcWriter(DataSourceWriter):
                     out.close()
                 names.append(f"{uuid.uuid4().hex}.warc.gz")
                 out, room = store.open_output_stream(f"{folder}/{self.job}/{names[-1]}", compression=None), self.file_bytes
-            record = gzip.compress(format_record(row, self.date), 4, mtime=0)
+            record = compressed_record(format_record(row, self.date))
             out.write(record)
             room -= len(record)
         if out:

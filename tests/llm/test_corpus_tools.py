@@ -1,17 +1,20 @@
 """Archives, URL rules, mixing, vector search and piece encoding, on rows made up here."""
 
+import gzip
+import io
 import os
 import random
 
 import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
 
 from gridlens.llm.mixing import apply_mix, fit_mix, share_targets
 from gridlens.llm.pieces import PieceModel, decode_documents, encode_documents
 from gridlens.llm.url_rules import judge_urls
 from gridlens.llm.vector_search import nearest_neighbours
-from gridlens.llm.warc import archive_pages, payload_digest, read_archived_pages
+from gridlens.llm.warc import archive_pages, compressed_record, format_record, payload_digest, read_archive, read_archived_pages
 from gridlens.session import work_path
 
 
@@ -36,6 +39,32 @@ def test_archive_round_trip(spark):
     assert read_archived_pages(spark, path + "-empty").count() == 0
 
 
+class CountingFile(io.BytesIO):
+    seen = 0
+
+    def read(self, size=-1):
+        found = super().read(size)
+        self.seen += len(found)
+        return found
+
+
+def test_skipped_payloads_are_not_read():
+    row = {"record_type": "response", "url": "http://a.example/", "refers_to": None}
+    pages = [random.Random(i).randbytes(300_000) for i in range(5)]
+    records = [format_record(row | {"record_id": f"urn:{i}", "payload": page}, "2024-01-01T00:00:00Z") for i, page in enumerate(pages)]
+    archive = b"".join(map(compressed_record, records))
+    assert gzip.decompress(archive) == b"".join(records)
+    file = CountingFile(archive)
+    assert [(r[0], r[5], r[6]) for r in read_archive(file, [], False)] == [(f"urn:{i}", 300_000, None) for i in range(5)]
+    assert file.seen < 0.05 * len(archive)
+    file = CountingFile(archive)
+    assert [r[6] for r in read_archive(file, [EqualTo(("record_id",), "urn:3")], True)] == [pages[3]]
+    assert file.seen < 0.25 * len(archive)
+    # Archives of other writers: without lengths, or with all records in one member.
+    for other in (b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records))):
+        assert [r[6] for r in read_archive(io.BytesIO(other), [], True)] == pages
+
+
 def test_url_rules_match_plain_loop(spark):
     rng = random.Random(2)
     hosts = ["a.com", "b.a.com", "xa.com", "A.COM", "org", "c.org", "com", ""]
