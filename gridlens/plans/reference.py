@@ -55,6 +55,7 @@ REFERENCE_FILES = {
     "registry_audit": "registry_audit",
     "site_pf_savings": "site_pf_savings",
     "site_load_shift": "site_load_shift",
+    "tariff_window_shift": "tariff_window_shift",
     "site_energy_bill": "site_energy_bill",
     "capacitor_sizing": "capacitor_sizing",
     "daily_series": "daily_series",
