@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import prepare as prep_ops
-from gridlens.operators import profiling, quality, ranking, rollups
+from gridlens.operators import profiling, quality, ranking, revisions, rollups
 from gridlens.plans.common import kept_readings, load_current, load_prepared, update_daily
 from gridlens.sources import tables
 from gridlens.session import folder_path, materialize, work_path
@@ -62,6 +62,11 @@ def run_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_daily(rollups.daily_rollup(load_prepared(spark, data_dir)), folder_path(spark, "daily", data_dir))
 
 
+def run_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each meter's daily totals have had as deliveries arrived."""
+    return revisions.daily_revisions(tables.interval_readings(spark, data_dir))
+
+
 def run_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and calendar month: readings, energy, CO2, mean PF and mean intensity."""
     return rollups.monthly_rollup(load_prepared(spark, data_dir))

@@ -23,6 +23,7 @@ REFERENCE_FILES = {
     "daily_coverage": "daily_coverage",
     "kpi_summary": "kpi_summary",
     "daily_rollup": "daily_rollup",
+    "daily_revisions": "daily_revisions",
     "monthly_rollup": "monthly_rollup",
     "peak_demand": "peak_demand",
     "hour_of_day_profile": "hour_of_day_profile",
