@@ -21,7 +21,7 @@ from gridlens.session import materialize
 from gridlens.sources.readings import merge_current, parse_readings
 
 MERGE_VERSION = "2"  # raise it when the merge changes: tables of other versions are built anew
-ROWS_A_BUCKET = 20_000_000  # about as many readings of a month share a folder
+LANDED_A_BUCKET = 50 << 30  # for as many bytes landed at first, each month gets a folder more
 LISTING = "kind string, key string, value string"
 
 
@@ -78,7 +78,7 @@ class CurrentTable:
         the current readings.  Where a file has gone or changed, all are merged anew."""
         mark = F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landed)
-        files = files.select("path", mark.alias("value"))
+        files = files.select("path", "length", mark.alias("value"))
         state = files.agg(F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64("value")), F.bit_xor(F.xxhash64("value", F.lit(1))))).first()[0]
         last = self.latest()
         if last is not None and last.settings["landed"] == state:
@@ -104,8 +104,8 @@ class CurrentTable:
         rows = parse_readings(raw) if last is None else materialize(parse_readings(raw), "delivery")
         period = F.date_format("ts", "'m'yyyy-MM")
         if last is None:
-            most = rows.groupBy(period).count().agg(F.max("count")).first()[0] or 0
-            last = Version(name, {"merge": MERGE_VERSION, "buckets": str(max(-(-most // ROWS_A_BUCKET), 1))})
+            landed = files.agg(F.sum("length")).first()[0] or 0
+            last = Version(name, {"merge": MERGE_VERSION, "buckets": str(1 + landed // LANDED_A_BUCKET)})
         place = {"period": period, "bucket": F.pmod(F.xxhash64("meter_id"), F.lit(int(last.settings["buckets"])))}
         folder = F.format_string("period=%s/bucket=%s", *[c.cast("string") for c in place.values()])
         rows.where("ts is null").drop("ts").write.parquet(f"{self.path}/{name}/quarantine")
