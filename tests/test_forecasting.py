@@ -4,7 +4,6 @@ whose results can be computed by hand, and learned models on a seasonal series."
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
