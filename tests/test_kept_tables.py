@@ -12,7 +12,7 @@ from gridlens.operators.forecast import recursive_forecast
 from gridlens.operators.models import fit_kernel_regression
 from gridlens.operators.prepare import prepare_readings
 from gridlens.operators.rollups import daily_rollup, kpi_summary
-from gridlens.plans import descriptive, fleet
+from gridlens.plans import common, descriptive, fleet
 from gridlens.plans.common import load_prepared, update_daily
 from gridlens.sources.readings import current_readings
 from gridlens.sources.store import ReadingStore, apply_batches
@@ -38,6 +38,23 @@ def test_readings_are_kept_partitioned(spark, odd_dir):
     assert sorted(fleet.run_enriched_readings(spark, odd_dir).inputFiles()) == sorted(enriched.inputFiles())
 
 
+def test_only_large_days_are_spread_over_files(spark, monkeypatch):
+    rows = [(site, f"M{m:02}", _day(d), dt.datetime(2024, 3, d)) for site in ("A", None) for m in range(40) for d in (1, 2)]
+    rows += [("A", "M00", _day(3), dt.datetime(2024, 3, 3))]
+    table = spark.createDataFrame(rows, "site_code string, meter_id string, ds date, ts timestamp_ntz")
+    base = tempfile.mkdtemp(prefix="run-days-", dir="/tmp")
+    common.write_partitioned(table, f"{base}/small", "site_code")
+    assert len(spark.read.parquet(f"{base}/small").inputFiles()) == 5
+
+    monkeypatch.setattr(common, "ROWS_A_FILE", 10)
+    common.write_partitioned(table, f"{base}/large", "site_code")
+    written = spark.read.schema(table.schema).parquet(f"{base}/large")
+    files = written.inputFiles()
+    assert len([f for f in files if "ds=2024-03-03" in f]) == 1
+    assert all(len([f for f in files if f"site_code={site}/ds=2024-03-01" in f]) > 1 for site in ("A", "__HIVE_DEFAULT_PARTITION__"))
+    assert sorted(map(tuple, written.select(*table.columns).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_only_changed_days_are_replaced(spark):
     path = tempfile.mkdtemp(prefix="run-daily-", dir="/tmp") + "/daily"
     rows = [("A", _day(1), 1.0, 0.1, 0.9, None), ("B", _day(1), 2.0, 0.1, 0.9, 0.5), ("A", _day(2), 3.0, 0.0, None, None)]
