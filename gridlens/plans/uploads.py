@@ -74,7 +74,7 @@ def upload_report(new_uploads: DataFrame, out_dir: str | None = None) -> DataFra
     prepared = materialize(prepare_uploads(new_uploads), "prepared-uploads")
     if out_dir is not None:
         side = {
-            "rejected": uploads.upload_validation(new_uploads).where("status != 'ok'"),
+            "rejected": uploads.upload_validation(uploads.rejected_uploads(new_uploads)),
             "daily_rollup": rollups.daily_rollup(prepared, UPLOAD),
             "hour_of_day_profile": rollups.hour_of_day_profile(prepared, UPLOAD),
             "load_type_benchmark": rollups.load_type_benchmark(prepared, UPLOAD),
