@@ -144,3 +144,9 @@ def test_one_pass_forecast_equals_single_steps(spark, fit):
     assert len(one) == 15
     assert (one[["meter_id", "step", "ds"]] == many[["meter_id", "step", "ds"]]).all(axis=None)
     assert np.allclose(one["yhat"], many["yhat"], rtol=1e-9)
+
+
+def test_forecasts_of_small_series_take_several_tasks(spark):
+    f = feat.forecast_features(seasonal(spark, 60))
+    tasks = fit_kernel_regression(f).predict(f).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
