@@ -150,3 +150,8 @@ def test_forecasts_of_small_series_take_several_tasks(spark):
     f = feat.forecast_features(seasonal(spark, 60))
     tasks = fit_kernel_regression(f).predict(f).select(F.spark_partition_id()).distinct().count()
     assert tasks > 1
+
+
+def test_quick_fits_share_tasks(spark):
+    model = fit_kernel_regression(feat.forecast_features(seasonal(spark, 60)))
+    assert model.fitted.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
