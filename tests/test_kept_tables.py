@@ -2,6 +2,7 @@
 after a run that stopped half-way."""
 
 import datetime as dt
+import pathlib
 import shutil
 import tempfile
 
@@ -55,6 +56,24 @@ def test_only_large_days_are_spread_over_files(spark, monkeypatch):
     assert sorted(map(tuple, written.select(*table.columns).collect()), key=str) == sorted(rows, key=str)
 
 
+def test_days_on_a_disk_are_single_files(spark):
+    """No checksum files, each of which would cost a process; days that come in several
+    batches, and names that folders can't have, are written whole."""
+    meters = ["a/b=1%", "é: {x}", "~", "", "M 1"]
+    rows = [(m, _day(d), dt.datetime(2024, 3, d, h), float(h), None) for m in meters for d in (1, 2) for h in range(7)]
+    table = spark.createDataFrame(rows, "meter_id string, ds date, ts timestamp_ntz, kwh double, load_type string")
+    path = tempfile.mkdtemp(prefix="run-days-", dir="/tmp") + "/table"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        common.write_partitioned(table, path, "meter_id")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [f for f in pathlib.Path(path).rglob("*") if f.is_file()]
+    assert len(files) == len({f.parent for f in files}) == 10
+    written = spark.read.schema(table.schema).parquet(path).select(common._own_value("meter_id"), *table.columns[1:])
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_only_changed_days_are_replaced(spark):
     path = tempfile.mkdtemp(prefix="run-daily-", dir="/tmp") + "/daily"
     rows = [("A", _day(1), 1.0, 0.1, 0.9, None), ("B", _day(1), 2.0, 0.1, 0.9, 0.5), ("A", _day(2), 3.0, 0.0, None, None)]
